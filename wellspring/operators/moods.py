@@ -67,7 +67,12 @@ def load_mood_entries(raw: DataFrame) -> DataFrame:
     """Raw entries -> the typed mood table: one row per id, legacy source
     defaulted to 'manual', canonical ``mood`` and a ``valid`` flag.  Invalid
     rows are kept and flagged so that they can be quarantined."""
-    e = distinct_entries(raw)
+    return type_mood_rows(distinct_entries(raw))
+
+
+def type_mood_rows(e: DataFrame) -> DataFrame:
+    """Row-by-row part of the typed load (no de-duplication), shared by the
+    batch load and the streaming ingest."""
     source = F.coalesce(F.col("source"), F.lit("manual"))
     mood = canonical_mood("sentiment")
     score_ok = F.col("compound_score").isNull() | F.col("compound_score").between(-1.0, 1.0)
