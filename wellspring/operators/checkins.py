@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.moods import employees
+from ..functions.sqltext import SQL_EMPLOYEES as _EMP
+from ..functions.sqltext import SQL_RESPONSES as _R
+from ..functions.sqltext import SQL_WS, sql_local
 from ..functions.timefn import local_wall_time, week_start
+from ..functions.text import strip_ws
 from .moods import employee_names, newest_per_user
 
 # Scored questions, in scoring order, with their options from worst to best
@@ -134,7 +137,6 @@ def weekly_checkin_trend(responses: DataFrame) -> DataFrame:
 def checkin_answer_coverage(responses: DataFrame) -> DataFrame:
     """Per answer key: responses holding it, how many of those are blank,
     and how many responses lack it."""
-    from ..functions.text import strip_ws
     r = distinct_responses(responses).select("answers")
     # One marker row per response carries the total; keys come from the map.
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"),
@@ -152,3 +154,80 @@ def checkin_answer_coverage(responses: DataFrame) -> DataFrame:
     return (per_key.withColumn("total", total).where(~F.col("is_marker"))
             .select(F.col("key").alias("answer_key"), "present", "blank",
                     (F.col("total") - F.col("present")).alias("missing")))
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB, over the raw tables) used by the tests
+# --------------------------------------------------------------------------
+
+_LOCAL = sql_local("submitted_at")
+
+QUESTIONNAIRE_HISTORY_SQL = f"""
+SELECT user_id, CAST(rn AS INTEGER) AS rn, response_id, submitted_at, answers, wants_to_talk FROM (
+  SELECT user_id, response_id, {_LOCAL} AS submitted_at, answers,
+         answers['q8_want_to_talk'] AS wants_to_talk,
+         row_number() OVER (PARTITION BY user_id ORDER BY submitted_at DESC, response_id DESC) AS rn
+  FROM {_R}) WHERE rn <= 100
+"""
+
+TEAM_QUESTIONNAIRE_FEED_SQL = f"""
+SELECT r.response_id, r.user_id, e.username, e.email, {_LOCAL} AS submitted_at, r.answers,
+       r.answers['q8_want_to_talk'] AS wants_to_talk
+FROM {_R} r JOIN {_EMP} e USING (user_id)
+WHERE {_LOCAL} >= TIMESTAMP '2025-12-01 12:00:00'
+"""
+
+TEAM_ANSWER_COUNTS_SQL = f"""
+WITH r AS (SELECT r.answers FROM {_R} r JOIN {_EMP} e USING (user_id)
+           WHERE {_LOCAL} >= TIMESTAMP '2025-12-01 12:00:00'),
+     a AS (SELECT 'q4_main_factor' AS question, answers['q4_main_factor'] AS answer FROM r
+           UNION ALL SELECT 'q7_support_pref', answers['q7_support_pref'] FROM r),
+     c AS (SELECT question, answer, count(*) AS n FROM a WHERE answer IS NOT NULL GROUP BY ALL)
+SELECT question, answer, n, n / sum(n) OVER (PARTITION BY question) AS share,
+       CAST(dense_rank() OVER (PARTITION BY question ORDER BY n DESC) AS INTEGER) AS rank
+FROM c
+"""
+
+WEEKLY_CHECKIN_TREND_SQL = f"""
+WITH r AS (SELECT CAST(date_trunc('week', CAST({_LOCAL} AS DATE)) AS DATE) AS week_start,
+                  answers['q8_want_to_talk'] AS talk,
+                  CASE answers['q2_overall_mood'] WHEN '1 - Very Poor' THEN 1 WHEN '2 - Poor' THEN 2
+                       WHEN '3 - Average' THEN 3 WHEN '4 - Good' THEN 4 WHEN '5 - Excellent' THEN 5
+                  END AS rating
+           FROM {_R})
+SELECT week_start, count(*) AS responses, count(*) FILTER (WHERE talk = 'Yes') AS want_to_talk_yes,
+       count(*) FILTER (WHERE talk = 'Maybe') AS want_to_talk_maybe, avg(rating) AS avg_overall_mood
+FROM r GROUP BY week_start
+"""
+
+CHECKIN_ANSWER_COVERAGE_SQL = f"""
+WITH r AS (SELECT * FROM {_R}),
+     kv AS (SELECT unnest(map_keys(answers)) AS k, unnest(map_values(answers)) AS v FROM r)
+SELECT k AS answer_key, count(*) AS present,
+       count(*) FILTER (WHERE v IS NULL OR trim(v, '{SQL_WS}') = '') AS blank,
+       (SELECT count(*) FROM r) - count(*) AS missing
+FROM kv GROUP BY k
+"""
+
+
+def _points_sql(key: str, options: list[str], reversed_: bool) -> str:
+    cases = " ".join(f"WHEN '{o}' THEN {(6 - i) if reversed_ else i}"
+                     for i, o in enumerate(options, start=1))
+    return f"CASE answers['{key}'] {cases} END"
+
+
+_POINTS = ", ".join(f"{_points_sql(k, o, r)} AS {k}" for k, o, r in SCORED_QUESTIONS)
+_TOTAL = " + ".join(k for k, _, _ in SCORED_QUESTIONS)
+_FIRST_MISSING = "coalesce(" + ", ".join(f"CASE WHEN {k} IS NULL THEN '{k}' END"
+                                         for k, _, _ in SCORED_QUESTIONS) + ")"
+
+SCORE_AND_STORE_CHECKINS_SQL = f"""
+WITH p AS (SELECT *, {_POINTS} FROM {_R}),
+     t AS (SELECT *, {_TOTAL} AS total FROM p)
+SELECT response_id, user_id, {_LOCAL} AS submitted_at, answers, CAST(total AS INTEGER) AS total_score,
+       CAST(30 AS INTEGER) AS max_score,
+       CASE WHEN total >= 24 THEN 'Thriving' WHEN total >= 18 THEN 'Doing Well'
+            WHEN total >= 12 THEN 'Needs Attention' WHEN total IS NOT NULL THEN 'At Risk' END AS category,
+       answers['q8_want_to_talk'] AS wants_to_talk, {_FIRST_MISSING} AS error
+FROM t
+"""

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.moods import (EMOTION_EMOJI, EMOTIONS, MOODS, canonical_mood, employees,
                                is_negative)
+from ..functions.sqltext import SQL_EMPLOYEES as _EMP
+from ..functions.sqltext import SQL_ENTRIES as _E
+from ..functions.sqltext import SQL_MOOD as _MOOD
 from ..functions.timefn import (instant_micros_from_local, local_wall_time, month_start,
                                 wall_micros, week_start)
 
@@ -365,3 +368,150 @@ def reconcile_emotion(entries: DataFrame) -> DataFrame:
                                             F.lit(""))))
             .select("id", "final_emotion_label", "emotion_confidence", "final_emotion",
                     "emotion_scores"))
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB, over the raw tables) used by the tests
+# --------------------------------------------------------------------------
+
+_RANKED = (f"(SELECT *, {_MOOD} AS mood, row_number() OVER (PARTITION BY user_id "
+           f"ORDER BY created_at DESC, id DESC) AS rn FROM {_E})")
+
+AT_RISK_EMPLOYEES_SQL = f"""
+WITH t AS (
+  SELECT user_id, count(*) AS n, count(*) FILTER (WHERE mood IN ('Sad', 'Angry')) AS neg,
+         max(created_at) FILTER (WHERE rn = 1) AS last_entry,
+         max(mood) FILTER (WHERE rn = 1) AS last_sentiment
+  FROM {_RANKED} WHERE rn <= 3 GROUP BY user_id)
+SELECT t.user_id, e.username, e.email, CAST(3 AS INTEGER) AS streak, last_entry, last_sentiment
+FROM t JOIN {_EMP} e USING (user_id) WHERE n = 3 AND neg = 3
+"""
+
+RECENT_EMPLOYEE_MOODS_SQL = f"""
+SELECT r.user_id, CAST(rn AS INTEGER) AS rn, e.username, e.email, r.id AS entry_id,
+       r.sentiment, r.created_at
+FROM {_RANKED} r JOIN {_EMP} e USING (user_id) WHERE rn <= 3
+"""
+
+LATEST_EMPLOYEE_MOOD_SQL = f"""
+SELECT r.user_id, e.username, e.email, r.id AS entry_id, r.mood_date, r.sentiment, r.emotion,
+       r.confidence, r.created_at
+FROM {_RANKED} r JOIN {_EMP} e USING (user_id) WHERE rn = 1
+"""
+
+MOOD_CALENDAR_SQL = f"""
+SELECT user_id, mood_date, id AS entry_id, sentiment, emotion, compound_score, confidence, created_at
+FROM {_E} QUALIFY row_number() OVER (PARTITION BY user_id, mood_date
+                                     ORDER BY created_at DESC, id DESC) = 1
+"""
+
+MOOD_HISTORY_SQL = f"""
+SELECT user_id, CAST(rn AS INTEGER) AS rn, id AS entry_id, mood_date, sentiment, emotion,
+       compound_score, confidence, emotion_scores, journal_text, source, created_at
+FROM {_RANKED} WHERE rn <= 200
+"""
+
+TEAM_MOOD_FEED_SQL = f"""
+SELECT m.id AS entry_id, m.user_id, e.username, e.email, m.mood_date, m.sentiment, m.emotion,
+       m.compound_score, m.confidence, m.created_at
+FROM {_E} m JOIN {_EMP} e USING (user_id)
+WHERE m.mood_date >= DATE '2025-12-31' - INTERVAL 30 DAY
+"""
+
+USER_DASHBOARD_SQL = f"""
+WITH u AS (SELECT user_id, count(*) AS entry_count,
+                  max(sentiment) FILTER (WHERE rn = 1) AS current_mood
+           FROM {_RANKED} GROUP BY user_id)
+SELECT s.id AS user_id, u.current_mood, coalesce(u.entry_count, 0) AS entry_count,
+       greatest(coalesce(u.entry_count, 0), 1) AS wellness_streak
+FROM staff s LEFT JOIN u ON u.user_id = s.id
+"""
+
+MOOD_PROGRESS_SQL = f"""
+SELECT user_id, mood_date, count(*) AS entries,
+       count(*) FILTER (WHERE mood = 'Amazing') AS amazing,
+       count(*) FILTER (WHERE mood = 'Happy') AS happy,
+       count(*) FILTER (WHERE mood = 'Normal') AS normal,
+       count(*) FILTER (WHERE mood = 'Sad') AS sad,
+       count(*) FILTER (WHERE mood = 'Angry') AS angry,
+       avg(compound_score) AS avg_compound
+FROM (SELECT *, {_MOOD} AS mood FROM {_E}) GROUP BY user_id, mood_date
+"""
+
+EMOTION_DISTRIBUTION_SQL = f"""
+WITH m AS (SELECT * FROM {_E} WHERE emotion_scores IS NOT NULL),
+     em AS (SELECT unnest(['Happy', 'Sad', 'Stress', 'Angry', 'Fear', 'Neutral']) AS emotion)
+SELECT m.user_id, em.emotion, avg(coalesce(m.emotion_scores[em.emotion], 0)) AS mean_score,
+       count(*) AS n_entries
+FROM m, em GROUP BY m.user_id, em.emotion
+"""
+
+_RUNS = f"""
+WITH s AS (SELECT user_id, id, created_at, coalesce({_MOOD} IN ('Sad', 'Angry'), false) AS neg
+           FROM {_E}),
+     g AS (SELECT *, row_number() OVER w AS pos,
+                  sum(CASE WHEN neg THEN 0 ELSE 1 END) OVER w AS breaks
+           FROM s WINDOW w AS (PARTITION BY user_id ORDER BY created_at, id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+     r AS (SELECT *, CASE WHEN neg THEN row_number() OVER (PARTITION BY user_id, breaks
+                                                           ORDER BY created_at, id) - 1
+                                        + CASE WHEN breaks = 0 THEN 1 ELSE 0 END
+                          ELSE 0 END AS run
+           FROM g)
+"""
+
+NEGATIVE_RUN_LENGTHS_SQL = _RUNS + """
+SELECT user_id, count(*) AS n_entries, CAST(max(run) AS INTEGER) AS longest_run,
+       CAST(arg_max(run, pos) AS INTEGER) AS current_run
+FROM r GROUP BY user_id
+"""
+
+RISK_TRANSITIONS_SQL = _RUNS.replace(f"FROM {_E})", f"FROM {_E} WHERE user_id IN "
+                                     f"(SELECT user_id FROM {_EMP}))", 1) + """
+, f AS (SELECT *, run >= 3 AS flag,
+               coalesce(lag(run >= 3) OVER (PARTITION BY user_id ORDER BY created_at, id), false) AS prev
+        FROM r)
+SELECT user_id, id AS entry_id, created_at, flag AS at_risk FROM f WHERE flag <> prev
+"""
+
+TEAM_WEEKLY_SUMMARY_SQL = f"""
+WITH m AS (SELECT *, {_MOOD} AS mood FROM {_E} WHERE user_id IN (SELECT user_id FROM {_EMP}))
+SELECT CAST(date_trunc('week', mood_date) AS DATE) AS week_start, count(*) AS entries,
+       count(DISTINCT user_id) AS active_users,
+       CASE WHEN count(mood) > 0 THEN count(*) FILTER (WHERE mood IN ('Sad', 'Angry'))
+                                      / count(mood) END AS negative_share,
+       avg(compound_score) AS avg_compound
+FROM m GROUP BY 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (SELECT mood_date, epoch_us(received_at) - (epoch_us(created_at) - 19800000000) AS delay
+           FROM {_E})
+SELECT mood_date, count(*) AS entries, count(*) FILTER (WHERE delay > 86400000000) AS late_entries,
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY mood_date
+"""
+
+RECONCILE_EMOTION_SQL = f"""
+WITH m AS (SELECT *, emotion = 'Neutral' AND compound_score <= -0.05 AS flip
+           FROM {_E} WHERE source = 'nlp'),
+     l AS (SELECT id, CASE WHEN flip THEN 'Sad' ELSE emotion END AS final_emotion_label,
+                  CASE WHEN flip THEN least(abs(compound_score), 1) ELSE confidence END
+                      AS emotion_confidence, emotion_scores FROM m)
+SELECT id, final_emotion_label, emotion_confidence,
+       final_emotion_label || ' ' || coalesce(CASE final_emotion_label WHEN 'Happy' THEN '😊'
+           WHEN 'Sad' THEN '😢' WHEN 'Stress' THEN '😫' WHEN 'Angry' THEN '😡'
+           WHEN 'Fear' THEN '😨' WHEN 'Neutral' THEN '😐' END, '') AS final_emotion,
+       emotion_scores
+FROM l
+"""
+
+LOAD_MOOD_ENTRIES_SQL = f"""
+WITH m AS (SELECT *, {_MOOD} AS mood, coalesce(source, 'manual') AS src FROM {_E})
+SELECT id, user_id, mood_date, sentiment, mood, emotion, compound_score, confidence, journal_text,
+       src AS source, created_at, emotion_scores,
+       coalesce(mood IS NOT NULL AND src IN ('manual', 'nlp')
+                AND (compound_score IS NULL OR compound_score BETWEEN -1 AND 1)
+                AND (confidence IS NULL OR confidence BETWEEN 0 AND 1), false) AS valid
+FROM m
+"""

@@ -179,3 +179,29 @@ def apply_account_requests(staff: DataFrame, requests: DataFrame,
                          F.coalesce(F.col("last_ver") > F.col("key"), F.lit(False)).alias("is_verified"),
                          F.coalesce("role", F.lit("employee")).alias("role")))
     return outcomes, survivors.unionByName(new_users)
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB, over the raw tables) used by the tests
+# --------------------------------------------------------------------------
+
+LOOKUP_USERS_SQL = """
+SELECT u.file_id, u.uploaded_by, s.id AS user_id, s.username, s.role
+FROM uploads u LEFT JOIN staff s ON s.email = u.uploaded_by
+"""
+
+TAKEN_USERNAMES_SQL = """
+SELECT r.request_id, r.username,
+       EXISTS (SELECT 1 FROM staff s WHERE s.username = r.username) AS taken
+FROM account_requests r WHERE r.kind = 'signup' AND r.username IS NOT NULL
+"""
+
+ENFORCE_USER_LINKS_SQL = """
+SELECT table_name, user_id, count(*) AS n_rows FROM (
+  SELECT 'mood_entries' AS table_name, user_id FROM mood_entries
+  UNION ALL SELECT 'journal_posts', user_id FROM journal_posts
+  UNION ALL SELECT 'checkin_answers', user_id FROM checkin_answers
+  UNION ALL SELECT 'chat_messages', user_id FROM chat_messages)
+WHERE user_id NOT IN (SELECT id FROM staff WHERE id IS NOT NULL)
+GROUP BY ALL
+"""

@@ -307,3 +307,29 @@ def frequent_terms(posts: DataFrame, k: int = 100) -> DataFrame:
     w = p.select(F.explode(F.transform(T.words("text"), F.lower)).alias("term"))
     counts = w.groupBy("term").agg(F.count(F.lit(1)).alias("approx_count"))
     return counts.orderBy(F.col("approx_count").desc(), F.col("term")).limit(k)
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB, over the raw tables) used by the tests
+# --------------------------------------------------------------------------
+
+_POSTS = "(SELECT * FROM journal_posts QUALIFY row_number() OVER (PARTITION BY post_id) = 1)"
+_KW_POS = " + ".join(f"CAST(contains(lower(coalesce(text, '')), '{k}') AS INTEGER)"
+                     for k in T.POSITIVE_KEYWORDS)
+_KW_NEG = " + ".join(f"CAST(contains(lower(coalesce(text, '')), '{k}') AS INTEGER)"
+                     for k in T.NEGATIVE_KEYWORDS)
+
+KEYWORD_SENTIMENT_SQL = f"""
+SELECT post_id, CAST(score AS INTEGER) AS score,
+       CASE WHEN score > 0 THEN '{KEYWORD_LABELS[0]}' WHEN score < 0 THEN '{KEYWORD_LABELS[1]}'
+            ELSE '{KEYWORD_LABELS[2]}' END AS label
+FROM (SELECT post_id, ({_KW_POS}) - ({_KW_NEG}) AS score FROM {_POSTS})
+"""
+
+_FIRST_PHRASE = "coalesce(" + ", ".join(
+    f"CASE WHEN contains(lower(text), '{p}') THEN '{p}' END" for p in T.CRISIS_PHRASES) + ")"
+
+FLAG_CRISIS_TEXT_SQL = f"""
+SELECT post_id, coalesce({_FIRST_PHRASE} IS NOT NULL, false) AS flagged, {_FIRST_PHRASE} AS first_phrase
+FROM {_POSTS}
+"""
