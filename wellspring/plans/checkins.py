@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import checkins as C
 from ..session import run_dir
@@ -46,17 +45,16 @@ def checkin_answer_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 QUESTIONNAIRE_SCHEMA = (
     "response_id BIGINT, user_id BIGINT, submitted_at TIMESTAMP_NTZ, "
     "answers MAP<STRING, STRING>, total_score INT, max_score INT, category STRING, "
-    "wants_to_talk STRING, error STRING, submitted_date DATE")
+    "wants_to_talk STRING, error STRING")
 
 
 def score_and_store_checkins(spark: SparkSession, base_dir: str,
                              table: str | None = None) -> DataFrame:
     """Score the check-ins and append them (unscorable ones with their error)
-    to the questionnaire table, partitioned by local submission date."""
+    to the questionnaire table."""
     table = table or os.path.join(run_dir(spark, "score_and_store_checkins"), "questionnaire")
     scored = C.score_checkins(_responses(spark, base_dir))
-    write_table(scored.withColumn("submitted_date", F.to_date("submitted_at")), table,
-                partition_by="submitted_date")
+    write_table(scored, table)
     return (spark.read.schema(QUESTIONNAIRE_SCHEMA).parquet(table)
             .select("response_id", "user_id", "submitted_at", "answers", "total_score",
                     "max_score", "category", "wants_to_talk", "error"))

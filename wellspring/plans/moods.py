@@ -33,7 +33,7 @@ def load_mood_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "load_mood_entries")
     typed = M.load_mood_entries(_entries(spark, base_dir))
     table = os.path.join(out, "mood_table")
-    write_table(typed, table, partition_by="mood_date")
+    write_table(typed, table, partition_by="mood_date", cluster_by=["user_id", "id"])
     stored = spark.read.schema(MOOD_TABLE_SCHEMA).parquet(table)
     write_table(stored.where(~F.col("valid")), os.path.join(out, "quarantine"))
     return stored.select(*M.MOOD_TABLE_COLUMNS)
@@ -108,7 +108,7 @@ def append_manual_moods(spark: SparkSession, picks: DataFrame, mood_table: str)
     """Append manual picks to the mood table at ``mood_table``; return the
     appended rows."""
     rows = M.manual_mood_rows(picks)
-    write_table(rows, mood_table, partition_by="mood_date")
+    write_table(rows, mood_table, partition_by="mood_date", cluster_by=["user_id", "pick_id"])
     return rows
 
 
@@ -128,7 +128,8 @@ def export_mood_history(spark: SparkSession, base_dir: str, out_dir: str | None
     folders of the users it writes.  Returns the exported rows as read back."""
     out_dir = out_dir or os.path.join(run_dir(spark, "export_mood_history"), "export")
     rows = M.export_rows(_entries(spark, base_dir), limit)
-    (rows.hint("rebalance", "user_id").write
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, "user_id", "rn").write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .options(**CSV_OPTIONS).partitionBy("user_id").csv(out_dir))
     return (spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(out_dir)

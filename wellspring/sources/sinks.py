@@ -1,8 +1,9 @@
 """Writers of derived tables.
 
-Partitioned writes use Spark's rebalance hint: adaptive execution then splits
-a hot partition value over several files and merges small ones, instead of
-either one file per task per value or one task per value.
+Partitioned writes range-partition on the partition column plus tie-break
+columns: every writer task covers a contiguous run of partition values (few
+files per value), and a hot value is still split over several tasks because
+the tie-break columns divide it.
 """
 
 from __future__ import annotations
@@ -11,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                mode: str = "append", fmt: str = "parquet", **options) -> None:
-    """Append (by default) ``df`` to a table folder."""
-    out = df.hint("rebalance", partition_by) if partition_by else df
+                mode: str = "append", fmt: str = "parquet",
+                cluster_by: list[str] | None = None, **options) -> None:
+    """Append (by default) ``df`` to a table folder, optionally partitioned
+    by ``partition_by`` and clustered inside partitions by ``cluster_by``."""
+    out = df
+    if partition_by:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(n, partition_by, *(cluster_by or []))
     writer = out.write.mode(mode).format(fmt)
     for k, v in options.items():
         writer = writer.option(k, v)
