@@ -15,3 +15,19 @@ streaming/  Structured Streaming jobs for ingest and alerting
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+
+def _ship_task_code_by_value() -> None:
+    """Send the package's task-side Python (CSV parsing, classifier
+    inference, the risk monitor's state function) with each task, so
+    executors need no installed copy of the package."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_task_code_by_value()
