@@ -118,7 +118,11 @@ EXPORT_SCHEMA = (
     "rn INT, mood_date DATE, sentiment STRING, emotion STRING, compound_score DOUBLE, "
     "confidence DOUBLE, journal_text STRING, source STRING, created_at TIMESTAMP_NTZ, "
     "emotion_scores STRING, user_id BIGINT")
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# RFC 4180 quoting (doubled quotes), text with line breaks, microsecond times.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def export_mood_history(spark: SparkSession, base_dir: str, out_dir: str | None = None,
