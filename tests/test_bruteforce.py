@@ -312,3 +312,17 @@ def test_language_tagger_quality(spark, small_dir):
 def test_checkin_history_wants_to_talk(spark, base):
     rows = checkins.questionnaire_history(spark, base).collect()
     assert all(r["wants_to_talk"] == (r["answers"] or {}).get("q8_want_to_talk") for r in rows)
+
+
+def test_model_scores_equal_direct_calls(spark, base):
+    from wellspring.functions.lexicon import load_lexicon
+    from wellspring.operators import emotions as E
+    lex = load_lexicon(read_table(spark, base, "lexicon"))
+    model = E.KeywordEmotionModel(lex)
+    src = posts(spark, base)
+    got = {}
+    for r in E.score_with_model(read_table(spark, base, "journal_posts"),
+                                lambda: E.KeywordEmotionModel(lex), batch_size=7).collect():
+        got.setdefault(r["text_id"], []).append((r["label"], r["score"]))
+    want = {pid: sorted(model([s or ""])[0]) for pid, s in src.items()}
+    assert {k: sorted(v) for k, v in got.items()} == want

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.moods import employees
 from ..functions.sqltext import SQL_EMPLOYEES as _EMP
 from ..functions.sqltext import SQL_RESPONSES as _R
 from ..functions.sqltext import SQL_WS, sql_local
@@ -231,3 +232,27 @@ SELECT response_id, user_id, {_LOCAL} AS submitted_at, answers, CAST(total AS IN
        answers['q8_want_to_talk'] AS wants_to_talk, {_FIRST_MISSING} AS error
 FROM t
 """
+
+
+UNSCORED = "Unscored"
+
+
+def checkin_category_mix(responses: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per local ISO week: employees' check-ins in each wellness category
+    ('Unscored' when an answer was missing or unknown) and the share of the
+    week's check-ins, for the manager overview.  No user columns appear."""
+    emp = employees(staff).select(F.col("id").alias("user_id"))
+    scored = score_checkins(responses.join(emp, "user_id", "left_semi"))
+    w = (scored.select(week_start(F.to_date("submitted_at")).alias("week_start"),
+                       F.coalesce("category", F.lit(UNSCORED)).alias("category"))
+         .groupBy("week_start", "category").agg(F.count(F.lit(1)).alias("n")))
+    return w.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("week_start")))
+
+CHECKIN_CATEGORY_MIX_SQL = f"""
+WITH s AS ({SCORE_AND_STORE_CHECKINS_SQL}),
+     e AS (SELECT CAST(date_trunc('week', CAST(submitted_at AS DATE)) AS DATE) AS week_start,
+                  coalesce(category, '{UNSCORED}') AS category
+           FROM s WHERE user_id IN (SELECT user_id FROM {_EMP})),
+     c AS (SELECT week_start, category, count(*) AS n FROM e GROUP BY ALL)
+SELECT week_start, category, n, n / sum(n) OVER (PARTITION BY week_start) AS share FROM c
+"""

@@ -515,3 +515,27 @@ SELECT id, user_id, mood_date, sentiment, mood, emotion, compound_score, confide
                 AND (confidence IS NULL OR confidence BETWEEN 0 AND 1), false) AS valid
 FROM m
 """
+
+
+def emotion_trend(entries: DataFrame) -> DataFrame:
+    """Per user and ISO week of the stored day: the mean share of each of
+    the six emotions over entries that carry a score map (a missing key
+    counts as 0), for the chart of a user's emotional mix over time."""
+    e = distinct_entries(entries.where(F.col("emotion_scores").isNotNull())
+                         .select("id", "user_id", "mood_date", "emotion_scores"))
+    means = [F.avg(F.coalesce(F.try_element_at("emotion_scores", F.lit(x)), F.lit(0.0))).alias(x)
+             for x in EMOTIONS]
+    per_week = (e.groupBy("user_id", week_start("mood_date").alias("week_start"))
+                .agg(F.count(F.lit(1)).alias("n_entries"), *means))
+    pairs = F.array(*[F.struct(F.lit(x).alias("emotion"), F.col(x).alias("mean_score"))
+                      for x in EMOTIONS])
+    return (per_week.select("user_id", "week_start", "n_entries", F.inline(pairs))
+            .select("user_id", "week_start", "emotion", "mean_score", "n_entries"))
+
+EMOTION_TREND_SQL = f"""
+WITH m AS (SELECT * FROM {_E} WHERE emotion_scores IS NOT NULL),
+     em AS (SELECT unnest(['Happy', 'Sad', 'Stress', 'Angry', 'Fear', 'Neutral']) AS emotion)
+SELECT m.user_id, CAST(date_trunc('week', m.mood_date) AS DATE) AS week_start, em.emotion,
+       avg(coalesce(m.emotion_scores[em.emotion], 0)) AS mean_score, count(*) AS n_entries
+FROM m, em GROUP BY ALL
+"""

@@ -34,6 +34,10 @@ def team_answer_counts(spark: SparkSession, base_dir: str,
     return C.team_answer_counts(_responses(spark, base_dir), _staff(spark, base_dir), since_local)
 
 
+def checkin_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.checkin_category_mix(_responses(spark, base_dir), _staff(spark, base_dir))
+
+
 def weekly_checkin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.weekly_checkin_trend(_responses(spark, base_dir))
 

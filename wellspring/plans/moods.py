@@ -76,6 +76,10 @@ def emotion_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.emotion_distribution(_entries(spark, base_dir))
 
 
+def emotion_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.emotion_trend(_entries(spark, base_dir))
+
+
 def negative_run_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.negative_run_lengths(_entries(spark, base_dir))
 

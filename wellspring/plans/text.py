@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import load_lexicon
+from ..operators import alerts as AL
 from ..operators import chat as CH
 from ..operators import emotions as E
 from ..operators import language as L
@@ -126,3 +127,8 @@ def build_chat_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def triage_chats(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.triage_chats(read_table(spark, base_dir, "chat_messages"))
+
+
+def crisis_followup_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AL.crisis_followup_queue(_posts(spark, base_dir), read_table(spark, base_dir, "chat_messages"),
+                                    read_table(spark, base_dir, "staff"))
