@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators import moods as M
 from ..session import run_dir
-from ..sources.sinks import read_back, write_table
-from ..sources.tables import read_table
-
-MOOD_TABLE_SCHEMA = (
-    "id BIGINT, user_id BIGINT, sentiment STRING, mood STRING, emotion STRING, "
-    "compound_score DOUBLE, confidence DOUBLE, journal_text STRING, source STRING, "
-    "created_at TIMESTAMP_NTZ, emotion_scores MAP<STRING, DOUBLE>, valid BOOLEAN, "
-    "mood_date DATE")
-
+from ..sources.files import latest_version, new_version
+from ..sources.sinks import write_table
+from ..sources.tables import MOOD_TABLE_SCHEMA, read_table
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "mood_entries")
@@ -131,14 +125,26 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
 
 def export_mood_history(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         limit: int = 200) -> DataFrame:
-    """Write every user's newest ``limit`` entries as CSV, one folder per
-    user (user_id=<id>).  Re-running into the same folder replaces the
-    folders of the users it writes.  Returns the exported rows as read back."""
-    out_dir = out_dir or os.path.join(run_dir(spark, "export_mood_history"), "export")
+    """Write every user's newest ``limit`` entries as CSV with a header row,
+    one folder per user (user_id=<id>), and return the exported rows.
+
+    Each run writes a new version folder under ``out_dir``; a rerun replaces
+    the earlier output for readers, who take the newest complete version
+    (``read_mood_history_export``).  Nothing is deleted, so a failed rerun
+    never destroys the previous export."""
+    root = out_dir or os.path.join(run_dir(spark, "export_mood_history"), "export")
+    target = new_version(root)
     rows = M.export_rows(_entries(spark, base_dir), limit)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "user_id", "rn").write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .options(**CSV_OPTIONS).partitionBy("user_id").csv(out_dir))
-    return (spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(out_dir)
+    (rows.repartitionByRange(n, "user_id", "rn").write.mode("errorifexists")
+     .options(**CSV_OPTIONS).partitionBy("user_id").csv(target))
+    return read_mood_history_export(spark, root)
+
+
+def read_mood_history_export(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete export under ``out_dir``."""
+    latest = latest_version(spark, out_dir)
+    if latest is None:
+        raise FileNotFoundError(f"no complete export under {out_dir}")
+    return (spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(latest)
             .select(*EXPORT_COLUMNS))

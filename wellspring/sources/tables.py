@@ -40,6 +40,14 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# The typed mood table as stored: partition column last.
+MOOD_TABLE_SCHEMA = (
+    "id BIGINT, user_id BIGINT, sentiment STRING, mood STRING, emotion STRING, "
+    "compound_score DOUBLE, confidence DOUBLE, journal_text STRING, source STRING, "
+    "created_at TIMESTAMP_NTZ, emotion_scores MAP<STRING, DOUBLE>, valid BOOLEAN, "
+    "mood_date DATE")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -47,12 +55,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open a folder of Parquet files of one raw table as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions import text as T
 from ..functions.moods import NEGATIVE_MOODS, canonical_mood, employees
 from ..functions.timefn import wall_micros
+from ..sources.files import committed
 from .common import DEFAULT_DEDUP_DELAY, checkpoint, read_stream, run_to_end
 
 # --------------------------------------------------------------------------
@@ -39,7 +40,9 @@ def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
     changes = os.path.join(out_dir, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
+        target = os.path.join(changes, f"batch_id={batch_id}")
+        if not committed(spark, target):
+            batch.write.mode("append").parquet(target)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint(out_dir)))
@@ -123,8 +126,9 @@ def stream_risk_monitor(spark: SparkSession, source_dir: str, staff: DataFrame,
         GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}")))
+        target = os.path.join(changes, f"batch_id={batch_id}")
+        if not committed(spark, target):
+            batch.write.mode("append").parquet(target)
 
     run_to_end(flagged.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint(out_dir)))
