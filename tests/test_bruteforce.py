@@ -326,3 +326,130 @@ def test_model_scores_equal_direct_calls(spark, base):
         got.setdefault(r["text_id"], []).append((r["label"], r["score"]))
     want = {pid: sorted(model([s or ""])[0]) for pid, s in src.items()}
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_roster_emails_match_python(spark, base):
+    pattern = std_re.compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$")
+    from wellspring.plans import roster
+    for r in roster.check_roster_emails(spark, base).collect():
+        want = r["email"] is not None and pattern.search(r["email"]) is not None
+        assert r["email_valid"] == want, repr(r["email"])
+
+
+def test_extracted_text_matches_python(spark, base):
+    got = {r["file_id"]: (r["text"], r["used_column"], r["error"])
+           for r in files.extract_file_text(spark, base).collect()}
+    for u in read_table(spark, base, "uploads").collect():
+        name, content, hint = u["filename"], bytes(u["content"]), u["column_hint"]
+        ext = name.rsplit(".", 1)[1].lower() if "." in name else ""
+        if ext not in ("csv", "txt"):
+            want = (None, None, "bad_extension")
+        else:
+            try:
+                s = content.decode("utf-8")
+            except UnicodeDecodeError:
+                s = None
+            if s is None:
+                want = (None, None, "not_utf8")
+            elif ext == "txt":
+                want = (s.strip(), None, None)
+            else:
+                recs = py_csv(content)
+                if not recs:
+                    want = (None, None, "no_rows")
+                elif len(recs) == 1:
+                    want = (None, None, "header_only")
+                elif not recs[0]:
+                    want = (None, None, "no_header")
+                else:
+                    head = recs[0]
+                    i = head.index(hint) if hint in head else len(head) - 1
+                    cells = [r[i] for r in recs[1:] if len(r) > i and r[i].strip()]
+                    text_ = " ".join(cells).strip()
+                    want = (text_, head[i], None) if text_ else (None, None, "no_text")
+        assert got[u["file_id"]] == want, name
+
+
+def test_repair_matches_python(spark, base):
+    rules = {r["term"]: r["target"] for r in lexicon(spark, base)
+             if r["kind"] == "repair" and r["term"] and r["target"] is not None}
+    terms = sorted(rules, key=len, reverse=True)
+
+    def one_pass(s):
+        out, i = [], 0
+        while i < len(s):
+            for t in terms:
+                if s.startswith(t, i):
+                    out.append(rules[t])
+                    i += len(t)
+                    break
+            else:
+                out.append(s[i])
+                i += 1
+        return "".join(out)
+
+    got = {r["post_id"]: (r["normalized_text"], r["passes"]) for r in text.repair_corpus(spark, base).collect()}
+    for pid, s in posts(spark, base).items():
+        if s is None:
+            assert got[pid] == (None, None)
+            continue
+        n = 0
+        while True:
+            nxt = one_pass(s)
+            if nxt == s:
+                break
+            s, n = nxt, n + 1
+        assert got[pid] == (s, n), pid
+
+
+def test_blank_screen_matches_python(spark, base):
+    got = {r["post_id"]: r["reason"] for r in text.reject_blank_text(spark, base).collect()}
+    for pid, s in posts(spark, base).items():
+        want = "null" if s is None else "blank" if py_markup(s.strip(WS)) == "" else None
+        assert got[pid] == want, pid
+
+
+def test_evaluation_matches_python(spark, base):
+    gold_votes = {}
+    for r in read_table(spark, base, "emotion_annotations").collect():
+        e = (r["emotion"] or "").strip().lower()
+        names = {"happy": "Happy", "sad": "Sad", "stress": "Stress", "angry": "Angry",
+                 "fear": "Fear", "neutral": "Neutral"}
+        if r["emotion"] is not None and e in names:
+            gold_votes.setdefault(r["text_id"], []).append(names[e])
+    gold = {}
+    for t, votes in gold_votes.items():
+        counts = sorted(((votes.count(v), v) for v in set(votes)), reverse=True)
+        if len(counts) == 1 or counts[0][0] > counts[1][0]:
+            gold[t] = counts[0][1]
+    pred = {r["text_id"]: r["final_emotion"] for r in text.roll_up_emotions(spark, base).collect()}
+    both = [t for t in gold if t in pred]
+    got = {r["emotion"]: r for r in text.evaluate_emotion_model(spark, base).collect()}
+    assert len(got) == 6
+    for e, r in got.items():
+        g = sum(1 for t in both if gold[t] == e)
+        p = sum(1 for t in both if pred[t] == e)
+        tp = sum(1 for t in both if gold[t] == e and pred[t] == e)
+        assert (r["gold_n"], r["pred_n"], r["tp"]) == (g, p, tp)
+        assert r["precision"] == (tp / p if p else None) and r["recall"] == (tp / g if g else None)
+
+
+def test_analysis_records_and_ingest_properties(spark, base):
+    from wellspring.plans import analysis
+    src = posts(spark, base)
+    usable = {pid for pid, s in src.items() if s is not None and py_markup(s.strip(WS)) != ""}
+    recs = analysis.analyze_journal_posts(spark, base).collect()
+    assert sorted(r["post_id"] for r in recs) == sorted(usable)
+    rows = analysis.ingest_journal_moods(spark, base).collect()
+    assert sorted(r["post_id"] for r in rows) == sorted(usable)
+    for r in rows:
+        assert r["sentiment"] in ("Happy", "Normal", "Sad") and -1 <= r["compound_score"] <= 1
+        assert r["emotion"] in ("Happy", "Sad", "Stress", "Angry", "Fear", "Neutral")
+        assert 0 <= r["confidence"] <= 1 and r["source"] == "nlp" and len(r["journal_text"]) <= 8000
+        assert abs(sum(r["emotion_scores"].values()) - 1) <= 0.001 and len(r["emotion_scores"]) == 6
+        assert r["mood_date"] == r["created_at"].date()
+
+
+def test_language_mix_counts_every_post(spark, base):
+    mix = text.journal_language_mix(spark, base).collect()
+    assert sum(r["posts"] for r in mix) == len(posts(spark, base))

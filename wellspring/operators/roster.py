@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import email_is_valid
+from ..session import shared_dir
 
 
 def check_roster_emails(staff: DataFrame) -> DataFrame:
@@ -86,6 +87,7 @@ def apply_account_requests(staff: DataFrame, requests: DataFrame,
     longest chain of competing sign-ups, not the number of requests.
     """
     spark = requests.sparkSession
+    shared_dir(spark)  # rounds cut their lineage with reliable checkpoints
     key = F.struct("requested_at", "request_id")
     req = requests.withColumn("key", key)
 

@@ -20,6 +20,8 @@ def build_session(app_name: str = "wellspring", master: str | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
+    ``checkpoint_dir`` is used only when the session names no shared folder.
+
     AQE stays on so that joins against the roster switch to broadcast when the
     roster is small at run time and skewed partitions are split.
     """
@@ -38,10 +40,10 @@ def build_session(app_name: str = "wellspring", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
+    # A folder named by the cluster or the session always wins.
     if checkpoint_dir and not shared_dir_or_none(spark):
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -64,19 +66,22 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the session must name one: outputs in a folder that only one
     machine can see would be lost with that machine.  A local-mode session
     (one machine by definition) without the setting gets a fresh temporary
-    folder, which is then recorded on the session.
+    folder, which is then recorded on the session.  The folder is also made
+    the context's checkpoint folder when that is unset, so ``checkpoint()``
+    works whichever way the setting was given.
     """
     value = shared_dir_or_none(spark)
-    if value:
-        return value
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder that every "
-            "executor can reach before running jobs that write tables")
-    value = tempfile.mkdtemp(prefix="wellspring-")
-    spark.sparkContext.setCheckpointDir(value)
-    spark.conf.set("spark.checkpoint.dir", value)
+    if not value:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder that every "
+                "executor can reach before running jobs that write tables")
+        value = tempfile.mkdtemp(prefix="wellspring-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value
 
 
