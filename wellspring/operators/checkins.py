@@ -78,7 +78,7 @@ def score_checkins(responses: DataFrame) -> DataFrame:
 def questionnaire_history(responses: DataFrame, limit: int = 100) -> DataFrame:
     """Every user's newest ``limit`` responses, numbered from 1."""
     order = [F.col("submitted_at").desc(), F.col("response_id").desc()]
-    top = newest_per_user(responses, limit, order=order, id_col="response_id")
+    top = newest_per_user(responses, limit, order=order)
     return top.select("user_id", "rn", "response_id",
                       local_wall_time("submitted_at").alias("submitted_at"), "answers",
                       wants_to_talk().alias("wants_to_talk"))

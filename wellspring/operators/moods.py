@@ -30,7 +30,6 @@ MOOD_TABLE_COLUMNS = ["id", "user_id", "mood_date", "sentiment", "mood", "emotio
                       "created_at", "emotion_scores", "valid"]
 
 
-
 def newest_first() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").desc()]
 
@@ -41,8 +40,7 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
 
 
 def newest_per_user(entries: DataFrame, k: int, rank_col: str = "rn",
-                    user_col: str = "user_id", order: list[Column] | None = None,
-                    id_col: str = "id") -> DataFrame:
+                    user_col: str = "user_id", order: list[Column] | None = None) -> DataFrame:
     """Each user's newest ``k`` distinct entries, numbered from 1.
 
     ``dense_rank`` gives copies of one entry the same number, so Spark's

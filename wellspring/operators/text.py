@@ -2,7 +2,7 @@
 
 Every step is a JVM-side column expression (regular expressions, array and
 higher-order functions, literal maps compiled from the lexicon), so texts
-stay inside generated code and no Python worker is involved.  Rows sharing a
+never leave the JVM and no Python worker is involved.  Rows sharing a
 ``post_id`` are copies and count once.
 """
 
@@ -242,8 +242,11 @@ def with_sentiment(df: DataFrame, words_col: str, lex: Lexicon,
             F.array(x + p["b"] * F.signum(x)),
             lambda y: F.when(p["caps"], y + F.lit(CAPS_BOOST) * F.signum(y)).otherwise(y))[0])[0]
 
-    df = df.withColumn(parts, F.transform(words, part))
-    df = df.withColumn(vs, F.filter(F.transform(F.col(parts), adjust), lambda v: v.isNotNull()))
+    # Only words with a valence score; the rules read their neighbours by index.
+    positions = F.filter(F.sequence(F.lit(0), F.greatest(F.size(low) - 1, F.lit(0))),
+                         lambda i: (i < F.size(low)) & F.map_contains_key(val, F.element_at(F.col(low), i + 1)))
+    df = df.withColumn(parts, F.transform(positions, lambda i: part(F.element_at(words, i + 1), i)))
+    df = df.withColumn(vs, F.transform(F.col(parts), adjust))
     zero = F.lit(0.0)
     df = df.withColumn(sums, F.aggregate(
         vs, F.struct(zero.alias("s"), zero.alias("pos"), zero.alias("neg")),
