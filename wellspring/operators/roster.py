@@ -123,14 +123,16 @@ def apply_account_requests(staff: DataFrame, requests: DataFrame,
     for _ in range(max_rounds):
         if cand.where(F.col("status").isNull()).limit(1).count() == 0:
             break
-        def first(col: str, status_cond, name: str) -> DataFrame:
-            return (cand.where(status_cond).groupBy(col).agg(F.min("key").alias(name)))
         acc = F.col("status") == "accepted"
         und = F.col("status").isNull()
-        c = (cand.join(first("username", acc, "acc_u"), "username", "left")
-             .join(first("email", acc, "acc_e"), "email", "left")
-             .join(first("username", und, "und_u"), "username", "left")
-             .join(first("email", und, "und_e"), "email", "left"))
+
+        def earliest(col: str, suffix: str) -> DataFrame:
+            # Earliest accepted and earliest undecided claimant of each value.
+            return (cand.where(acc | und).groupBy(col)
+                    .agg(F.min(F.when(acc, F.col("key"))).alias(f"acc_{suffix}"),
+                         F.min(F.when(und, F.col("key"))).alias(f"und_{suffix}")))
+        c = (cand.join(earliest("username", "u"), "username", "left")
+             .join(earliest("email", "e"), "email", "left"))
         decided = (F.when(F.col("status").isNotNull(), F.col("status"))
                    .when(F.coalesce((F.col("acc_u") < F.col("key")) | (F.col("acc_e") < F.col("key")),
                                     F.lit(False)), F.lit("taken"))

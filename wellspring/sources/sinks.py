@@ -1,9 +1,11 @@
 """Writers of derived tables.
 
-Partitioned writes range-partition on the partition column plus tie-break
-columns: every writer task covers a contiguous run of partition values (few
-files per value), and a hot value is still split over several tasks because
-the tie-break columns divide it.
+Partitioned writes either range-partition on the partition column plus
+tie-break columns (every writer task covers a contiguous run of partition
+values, so few files per value, and a hot value is still split because the
+tie-break columns divide it), or, when the rows come out of expensive work
+that a range sampling pass would run twice, use adaptive rebalancing, which
+splits a hot value and merges small ones from the shuffle statistics.
 """
 
 from __future__ import annotations
@@ -13,11 +15,15 @@ from pyspark.sql import DataFrame
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "append", fmt: str = "parquet",
-                cluster_by: list[str] | None = None, **options) -> None:
+                cluster_by: list[str] | None = None, balance: str = "range",
+                **options) -> None:
     """Append (by default) ``df`` to a table folder, optionally partitioned
-    by ``partition_by`` and clustered inside partitions by ``cluster_by``."""
+    by ``partition_by`` and clustered inside partitions by ``cluster_by``.
+    ``balance`` is 'range' or 'rebalance' (see the module notes)."""
     out = df
-    if partition_by:
+    if partition_by and balance == "rebalance":
+        out = df.hint("rebalance", partition_by)
+    elif partition_by:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = df.repartitionByRange(n, partition_by, *(cluster_by or []))
     writer = out.write.mode(mode).format(fmt)
