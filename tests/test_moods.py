@@ -103,11 +103,14 @@ def test_runs_match_sequential_replay_across_chunks(spark):
             next_id += 1
         histories[u] = history
     e = entries(spark, rows + rows[::7])
+    chunk = 600 * 1_000_000  # ten-minute chunks: many runs cross chunk borders
     runs = {r["user_id"]: (r["n_entries"], r["longest_run"], r["current_run"])
-            for r in M.negative_run_lengths(e).collect()}
+            for r in M.negative_run_lengths(e, chunk).collect()}
+    assert runs == {r["user_id"]: (r["n_entries"], r["longest_run"], r["current_run"])
+                    for r in M.negative_run_lengths(e).collect()}
     s = staff(spark, {u: "employee" for u in histories})
     trans = {}
-    for r in M.risk_transitions(e, s).collect():
+    for r in M.risk_transitions(e, s, 3, chunk).collect():
         trans.setdefault(r["user_id"], []).append((r["entry_id"], r["at_risk"]))
     for u, history in histories.items():
         ordered = sorted(history, key=lambda x: (x[0], x[1]))

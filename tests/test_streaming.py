@@ -106,3 +106,34 @@ def test_journal_ingest_one_entry_per_usable_post(spark, small_dir):
     batch = ingest_journal_moods(spark, small_dir)
     assert table.count() == table.select("post_id").distinct().count() == batch.count()
     assert table.where(~F.col("sentiment").isin("Happy", "Normal", "Sad")).count() == 0
+
+
+def test_late_entry_clears_the_flag(spark):
+    import datetime as dt
+    from wellspring.sources.tables import SCHEMAS
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    t0 = dt.datetime(2025, 5, 1, 9, 0)
+    arrive = dt.datetime(2025, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+    def row(i, mood, hours, late=0):
+        c = t0 + dt.timedelta(hours=hours)
+        return (i, 1, c.date(), mood, None, None, None, None, "manual", c, None,
+                arrive + dt.timedelta(hours=hours + late))
+
+    staff = spark.createDataFrame([(1, "a", "a@x.org", True, "employee")], SCHEMAS["staff"])
+    first = [row(1, "Sad", 1), row(2, "Sad", 2), row(4, "Sad", 4)]
+    staged = tempfile.mkdtemp(prefix="stage-")
+    spark.createDataFrame(first, SCHEMAS["mood_entries"]).coalesce(1).write.parquet(os.path.join(staged, "a"))
+    land(glob.glob(os.path.join(staged, "a", "part-*.parquet")), landing)
+    state = monitors.stream_risk_monitor(spark, landing, staff, os.path.join(root, "risk"))
+    assert [tuple(r) for r in state.select("at_risk", "last_sentiment").collect()] == [(True, "Sad")]
+    late = [row(3, "Happy", 3, late=30)]
+    spark.createDataFrame(late, SCHEMAS["mood_entries"]).coalesce(1).write.parquet(os.path.join(staged, "b"))
+    for i, f in enumerate(glob.glob(os.path.join(staged, "b", "part-*.parquet"))):
+        shutil.copy(f, os.path.join(landing, f"late-{i}.parquet"))
+    state = monitors.stream_risk_monitor(spark, landing, staff, os.path.join(root, "risk"))
+    assert [tuple(r) for r in state.select("at_risk", "last_sentiment").collect()] == [(False, "Sad")]
+    flips = [r["at_risk"] for r in monitors.read_risk_changes(spark, os.path.join(root, "risk"))
+             .where("flag_changed").orderBy("batch_id").collect()]
+    assert flips == [True, False]

@@ -225,11 +225,12 @@ def emotion_distribution(entries: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 # Width of the time chunks a user's history is cut into, so that a user with
-# a huge history is spread over many tasks instead of one.
+# a huge history is spread over many tasks instead of one.  Accounts with very
+# dense hours can use narrower chunks.
 CHUNK_MICROS = 3600 * 1_000_000
 
 
-def _chunked_runs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _chunked_runs(entries: DataFrame, chunk_micros: int = CHUNK_MICROS) -> tuple[DataFrame, DataFrame]:
     """Negative-run structure of every user's entries, oldest first.
 
     Entries are cut into (user, hour) chunks.  Inside a chunk a window finds
@@ -242,7 +243,7 @@ def _chunked_runs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     e = (distinct_entries(entries.select("id", "user_id", "created_at", "sentiment"))
          .withColumn("neg", is_negative(canonical_mood("sentiment")))
-         .withColumn("chunk", F.floor(wall_micros("created_at") / F.lit(CHUNK_MICROS))))
+         .withColumn("chunk", F.floor(wall_micros("created_at") / F.lit(chunk_micros))))
     w = Window.partitionBy("user_id", "chunk").orderBy("created_at", "id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (e.withColumn("pos", F.row_number().over(w))
@@ -279,21 +280,22 @@ def _chunked_runs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, chunks
 
 
-def negative_run_lengths(entries: DataFrame) -> DataFrame:
+def negative_run_lengths(entries: DataFrame, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Per user: entries, longest run of consecutive Sad/Angry entries and
     the run ending at the newest entry."""
-    _, chunks = _chunked_runs(entries)
+    _, chunks = _chunked_runs(entries, chunk_micros)
     return chunks.groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("n_entries"),
         F.max(F.greatest("best", F.col("carried_in") + F.col("prefix"))).cast("int").alias("longest_run"),
         F.max_by("carried_out", "chunk").cast("int").alias("current_run"))
 
 
-def risk_transitions(entries: DataFrame, staff: DataFrame, streak: int = 3) -> DataFrame:
+def risk_transitions(entries: DataFrame, staff: DataFrame, streak: int = 3,
+                     chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Every entry after which an employee's risk flag (newest ``streak``
     entries all negative) turns on or off, replayed oldest first."""
     emp = employees(staff).select(F.col("id").alias("user_id"))
-    rows, _ = _chunked_runs(entries.join(emp, "user_id", "left_semi"))
+    rows, _ = _chunked_runs(entries.join(emp, "user_id", "left_semi"), chunk_micros)
     turned_on = F.col("neg") & (F.col("run") == streak)
     turned_off = ~F.col("neg") & (F.col("prev_run") >= streak)
     return (rows.where(turned_on | turned_off)
