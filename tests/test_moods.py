@@ -160,3 +160,11 @@ def test_week_start_is_monday(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, d),) for d in range(1, 15)], "d date")
     for r in df.select("d", week_start(F.col("d")).alias("w")).collect():
         assert r["w"].weekday() == 0 and 0 <= (r["d"] - r["w"]).days < 7
+
+
+def test_day_streaks(spark):
+    days = [dt.datetime(2025, 1, d, 9) for d in (1, 2, 3, 5, 6, 9)]
+    rows = [(k + 1, 1, "Happy", t) for k, t in enumerate(days)] + [(20, 1, "Sad", days[0])]
+    rows += [(30, 2, "Sad", dt.datetime(2025, 2, 1, 9))]
+    got = {r["user_id"]: tuple(r)[1:] for r in M.mood_day_streaks(entries(spark, rows + rows[:2])).collect()}
+    assert got == {1: (6, 3, 1, dt.date(2025, 1, 9)), 2: (1, 1, 1, dt.date(2025, 2, 1))}

@@ -539,3 +539,33 @@ SELECT m.user_id, CAST(date_trunc('week', m.mood_date) AS DATE) AS week_start, e
        avg(coalesce(m.emotion_scores[em.emotion], 0)) AS mean_score, count(*) AS n_entries
 FROM m, em GROUP BY ALL
 """
+
+
+def mood_day_streaks(entries: DataFrame) -> DataFrame:
+    """Per user: active days (stored days with an entry), the longest run of
+    consecutive active days, the run ending at the last active day, and that
+    day.  Days are de-duplicated first, so each user's window holds at most
+    one row per calendar day however many entries the user has."""
+    days = entries.select("user_id", "mood_date").distinct()
+    w = Window.partitionBy("user_id").orderBy("mood_date")
+    islands = (days.withColumn("island", F.date_sub("mood_date", F.row_number().over(w).cast("int")))
+               .groupBy("user_id", "island")
+               .agg(F.count(F.lit(1)).alias("length"), F.max("mood_date").alias("last_day")))
+    return islands.groupBy("user_id").agg(
+        F.sum("length").cast("bigint").alias("active_days"),
+        F.max("length").cast("int").alias("longest_streak_days"),
+        F.max_by("length", "last_day").cast("int").alias("current_streak_days"),
+        F.max("last_day").alias("last_active_day"))
+
+
+MOOD_DAY_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, mood_date FROM mood_entries),
+     i AS (SELECT user_id, mood_date,
+                  mood_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY mood_date) AS INTEGER)
+                      AS island
+           FROM d),
+     g AS (SELECT user_id, island, count(*) AS length, max(mood_date) AS last_day FROM i GROUP BY ALL)
+SELECT user_id, sum(length) AS active_days, CAST(max(length) AS INTEGER) AS longest_streak_days,
+       CAST(arg_max(length, last_day) AS INTEGER) AS current_streak_days, max(last_day) AS last_active_day
+FROM g GROUP BY user_id
+"""

@@ -74,6 +74,10 @@ def emotion_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.emotion_trend(_entries(spark, base_dir))
 
 
+def mood_day_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.mood_day_streaks(_entries(spark, base_dir))
+
+
 def negative_run_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.negative_run_lengths(_entries(spark, base_dir))
 
