@@ -18,6 +18,7 @@ from .plans import analysis, checkins, files, moods, roster, streams, text
 
 
 def jobs() -> dict:
+    """Every runnable job of (spark, base_dir), by name."""
     out = {}
     for module in (moods, checkins, roster, files, text, analysis, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -28,6 +29,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     registry = jobs()
     parser = argparse.ArgumentParser(prog="wellspring", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(registry))

@@ -101,6 +101,7 @@ def tokens(c: Column | str) -> Column:
 
 
 def has_letter(t: Column) -> Column:
+    """True when the string holds a letter."""
     return t.rlike(r"\p{L}")
 
 

@@ -37,6 +37,7 @@ def instant_from_local(wall: Column | str) -> Column:
 
 
 def instant_micros_from_local(wall: Column | str) -> Column:
+    """Microseconds since the epoch of the UTC instant a local wall time denotes."""
     return wall_micros(wall) - F.lit(LOCAL_OFFSET_MICROS)
 
 
@@ -47,4 +48,5 @@ def week_start(day: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """First day of the month of a DATE."""
     return F.trunc(_col(day), "month")

@@ -16,6 +16,7 @@ DEFAULT_CRISIS_REPLY = (
 
 
 def distinct_turns(turns: DataFrame) -> DataFrame:
+    """One row per (conv_id, turn) (copies are equal rows)."""
     return turns.dropDuplicates(["conv_id", "turn"])
 
 

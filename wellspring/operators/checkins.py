@@ -40,10 +40,12 @@ OVERALL_MOOD_KEY = "q2_overall_mood"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
+    """One row per response id (copies are equal rows)."""
     return responses.dropDuplicates(["response_id"])
 
 
 def wants_to_talk(answers: Column | str = "answers") -> Column:
+    """The answer to the wish-to-talk question as given, or NULL."""
     a = F.col(answers) if isinstance(answers, str) else answers
     return F.try_element_at(a, F.lit(WANT_TO_TALK_KEY))
 

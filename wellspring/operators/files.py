@@ -28,11 +28,13 @@ def extension(filename: Column | str = "filename") -> Column:
 
 
 def decoded(content: Column | str = "content") -> Column:
+    """File bytes read as UTF-8 text."""
     c = F.col(content) if isinstance(content, str) else content
     return c.cast("string")
 
 
 def is_utf8(content: Column | str = "content") -> Column:
+    """True when the bytes are strictly valid UTF-8."""
     return F.is_valid_utf8(decoded(content))
 
 
@@ -50,6 +52,7 @@ def validate_files(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) -> Dat
 
 
 def accepted_files(uploads: DataFrame, ext: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Uploads with extension ``ext`` that pass the size and UTF-8 checks."""
     return uploads.where((extension() == ext) & (F.length("content") <= max_bytes) & is_utf8())
 
 

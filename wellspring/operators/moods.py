@@ -31,6 +31,7 @@ MOOD_TABLE_COLUMNS = ["id", "user_id", "mood_date", "sentiment", "mood", "emotio
 
 
 def newest_first() -> list[Column]:
+    """Newest first: latest created_at, then higher id."""
     return [F.col("created_at").desc(), F.col("id").desc()]
 
 
@@ -57,6 +58,7 @@ def newest_per_user(entries: DataFrame, k: int, rank_col: str = "rn",
 
 
 def employee_names(staff: DataFrame) -> DataFrame:
+    """(user_id, username, email) of employees."""
     return employees(staff).select(F.col("id").alias("user_id"), "username", "email")
 
 

@@ -13,6 +13,7 @@ from ..session import shared_dir
 
 
 def check_roster_emails(staff: DataFrame) -> DataFrame:
+    """(id, email, email_valid) for every staff row."""
     return staff.select("id", "email", email_is_valid("email").alias("email_valid"))
 
 

@@ -18,6 +18,7 @@ from ..functions.lexicon import Lexicon, double_map, string_array, string_map
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
+    """One row per post id (copies are equal rows)."""
     return posts.dropDuplicates(["post_id"])
 
 
@@ -30,6 +31,7 @@ def _null_size(arr: Column) -> Column:
 # --------------------------------------------------------------------------
 
 def sanitize_corpus(posts: DataFrame, max_chars: int = T.MAX_TEXT_CHARS) -> DataFrame:
+    """(post_id, sanitized_text, is_blank) for every distinct post."""
     p = distinct_posts(posts).withColumn("sanitized_text", T.sanitize("text", max_chars))
     return p.select("post_id", "sanitized_text",
                     (F.col("sanitized_text").isNull() | (F.col("sanitized_text") == ""))
@@ -44,6 +46,7 @@ def blank_reason(text: Column) -> Column:
 
 
 def reject_blank_text(posts: DataFrame) -> DataFrame:
+    """(post_id, rejected, reason) for every distinct post; reason 'null' or 'blank'."""
     p = distinct_posts(posts).withColumn("reason", blank_reason(F.col("text")))
     return p.select("post_id", F.col("reason").isNotNull().alias("rejected"), "reason")
 
@@ -97,25 +100,30 @@ def with_repair(df: DataFrame, text_col: str, rules: dict[str, str],
 
 
 def repair_corpus(posts: DataFrame, lex: Lexicon) -> DataFrame:
+    """(post_id, normalized_text, passes) for every distinct post."""
     p = with_repair(distinct_posts(posts), "text", lex.repair)
     return p.select("post_id", "normalized_text", F.col("passes").cast("int").alias("passes"))
 
 
 def extract_emoji(posts: DataFrame) -> DataFrame:
+    """(post_id, emoji_list, n_emoji) for every distinct post; NULL text gives NULLs."""
     p = distinct_posts(posts).withColumn("emoji_list", T.emoji_list("text"))
     return p.select("post_id", "emoji_list", _null_size(F.col("emoji_list")).alias("n_emoji"))
 
 
 def scrub_corpus(posts: DataFrame) -> DataFrame:
+    """(post_id, cleaned_text) for every distinct post."""
     return distinct_posts(posts).select("post_id", T.scrub("text").alias("cleaned_text"))
 
 
 def split_sentences(posts: DataFrame) -> DataFrame:
+    """(post_id, sentences, n_sentences) for every distinct post."""
     p = distinct_posts(posts).withColumn("sentences", T.sentences("text"))
     return p.select("post_id", "sentences", _null_size(F.col("sentences")).alias("n_sentences"))
 
 
 def tokenize_corpus(posts: DataFrame) -> DataFrame:
+    """(post_id, original_tokens, filtered_tokens) for every distinct post."""
     p = distinct_posts(posts).withColumn("original_tokens", T.tokens("text"))
     return p.select("post_id", "original_tokens",
                     F.filter("original_tokens", T.has_letter).alias("filtered_tokens"))
@@ -152,6 +160,7 @@ def remove_stopwords(samples: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def gloss_map(lex: Lexicon) -> Column:
+    """lang -> (word -> English) glossary as a literal map."""
     langs = sorted(lex.gloss)
     if not langs:
         return F.create_map().cast("map<string,map<string,string>>")
@@ -178,16 +187,19 @@ def with_translation(df: DataFrame, toks_col: str, lang_col: str, lex: Lexicon,
 
 
 def translate_corpus(samples: DataFrame, lex: Lexicon) -> DataFrame:
+    """(sample_id, translated_text, status) for every language sample."""
     s = with_translation(samples.withColumn("_toks", T.letter_tokens("text")), "_toks", "lang", lex)
     return s.select("sample_id", "translated_text", "status")
 
 
 def lemmatize_tokens(toks: Column, lex: Lexicon) -> Column:
+    """Tokens replaced by their English lemma where known, joined with spaces."""
     lm = string_map(lex.lemma)
     return F.array_join(F.transform(toks, lambda t: F.coalesce(F.try_element_at(lm, F.lower(t)), t)), " ")
 
 
 def lemmatize_corpus(posts: DataFrame, lex: Lexicon) -> DataFrame:
+    """(post_id, lemmatized_text) for every distinct post; every token is kept."""
     p = distinct_posts(posts)
     return p.select("post_id", lemmatize_tokens(T.tokens("text"), lex).alias("lemmatized_text"))
 
@@ -268,17 +280,20 @@ def with_sentiment(df: DataFrame, words_col: str, lex: Lexicon,
 
 
 def polarity(compound: Column) -> Column:
+    """Positive at >= 0.05, Negative at <= -0.05, else Neutral."""
     return (F.when(compound >= POSITIVE_AT, F.lit("Positive"))
             .when(compound <= NEGATIVE_AT, F.lit("Negative"))
             .otherwise(F.lit("Neutral")))
 
 
 def polarity_label(pol: Column) -> Column:
+    """The display label of a polarity."""
     m = F.create_map(*[F.lit(x) for k, v in SENTIMENT_LABELS.items() for x in (k, v)])
     return F.try_element_at(m, pol)
 
 
 def score_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
+    """(post_id, compound, polarity, final_sentiment) for every distinct post."""
     p = distinct_posts(posts).withColumn("_words", T.words("text"))
     p = with_sentiment(p, "_words", lex, "sc")
     p = p.withColumn("polarity", polarity(F.col("sc.compound")))
@@ -290,6 +305,7 @@ KEYWORD_LABELS = ("😊 Positive", "😔 Negative", "😐 Neutral")
 
 
 def keyword_sentiment(posts: DataFrame) -> DataFrame:
+    """(post_id, score, label): positive minus negative keywords present."""
     p = distinct_posts(posts).withColumn("score", T.keyword_score("text").cast("int"))
     label = (F.when(F.col("score") > 0, F.lit(KEYWORD_LABELS[0]))
              .when(F.col("score") < 0, F.lit(KEYWORD_LABELS[1])).otherwise(F.lit(KEYWORD_LABELS[2])))
@@ -297,6 +313,7 @@ def keyword_sentiment(posts: DataFrame) -> DataFrame:
 
 
 def flag_crisis_text(posts: DataFrame) -> DataFrame:
+    """(post_id, flagged, first_phrase) for every distinct post."""
     p = distinct_posts(posts).withColumn("first_phrase", T.crisis_first_phrase("text"))
     return p.select("post_id", F.col("first_phrase").isNotNull().alias("flagged"), "first_phrase")
 

@@ -21,28 +21,34 @@ def _staff(spark, base_dir):
 
 
 def questionnaire_history(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
+    """Every user's newest ``limit`` check-ins, numbered from 1, in local time."""
     return C.questionnaire_history(_responses(spark, base_dir), limit)
 
 
 def team_questionnaire_feed(spark: SparkSession, base_dir: str,
                             since_local: str = "2025-12-01 12:00:00") -> DataFrame:
+    """Employees' check-ins at or after ``since_local``, with names."""
     return C.team_questionnaire_feed(_responses(spark, base_dir), _staff(spark, base_dir), since_local)
 
 
 def team_answer_counts(spark: SparkSession, base_dir: str,
                        since_local: str = "2025-12-01 12:00:00") -> DataFrame:
+    """Anonymous counts, shares and ranks of the team questions' answers since ``since_local``."""
     return C.team_answer_counts(_responses(spark, base_dir), _staff(spark, base_dir), since_local)
 
 
 def checkin_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per local week, employees' check-ins in each wellness category, with shares."""
     return C.checkin_category_mix(_responses(spark, base_dir), _staff(spark, base_dir))
 
 
 def weekly_checkin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per local week: check-ins, wishes to talk and the mean overall-mood rating."""
     return C.weekly_checkin_trend(_responses(spark, base_dir))
 
 
 def checkin_answer_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per answer key: check-ins holding it, blank ones and those lacking it."""
     return C.checkin_answer_coverage(_responses(spark, base_dir))
 
 

@@ -31,12 +31,15 @@ def validate_files(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def profile_txt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line count and first lines of every accepted TXT upload."""
     return FL.profile_txt(_uploads(spark, base_dir))
 
 
 def profile_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header, record count and first records of every accepted CSV upload."""
     return FL.profile_csv(_uploads(spark, base_dir))
 
 
 def extract_file_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One analysable text per upload, or the reason there is none."""
     return FL.extract_file_text(_uploads(spark, base_dir))

@@ -34,75 +34,93 @@ def load_mood_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def at_risk_employees(spark: SparkSession, base_dir: str, streak: int = 3) -> DataFrame:
+    """Employees whose newest ``streak`` mood entries are all Sad or Angry, with their last entry."""
     return M.at_risk_employees(_entries(spark, base_dir), _staff(spark, base_dir), streak)
 
 
 def recent_employee_moods(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Each employee's newest ``k`` mood entries, numbered, with name and email."""
     return M.recent_employee_moods(_entries(spark, base_dir), _staff(spark, base_dir), k)
 
 
 def latest_employee_mood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee's newest mood entry with name and email, for the manager overview."""
     return M.latest_employee_mood(_entries(spark, base_dir), _staff(spark, base_dir))
 
 
 def mood_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest entry of every (user, day) with entries, for month calendars."""
     return M.mood_calendar(_entries(spark, base_dir))
 
 
 def mood_history(spark: SparkSession, base_dir: str, limit: int = 200) -> DataFrame:
+    """Every user's newest ``limit`` mood entries, numbered from 1, with all stored fields."""
     return M.mood_history(_entries(spark, base_dir), limit)
 
 
 def team_mood_feed(spark: SparkSession, base_dir: str, as_of: str = "2025-12-31",
                    limit_days: int = 30) -> DataFrame:
+    """Employees' entries on or after ``as_of`` minus ``limit_days`` (local days), with names."""
     return M.team_mood_feed(_entries(spark, base_dir), _staff(spark, base_dir), as_of, limit_days)
 
 
 def user_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staff row: current mood, entry count and the dashboard's wellness streak figure."""
     return M.user_dashboard(_entries(spark, base_dir), _staff(spark, base_dir))
 
 
 def mood_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and day: counts of each mood and the mean sentiment score."""
     return M.mood_progress(_entries(spark, base_dir))
 
 
 def emotion_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, the mean share of each emotion over entries that carry a score map."""
     return M.emotion_distribution(_entries(spark, base_dir))
 
 
 def emotion_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and ISO week, the mean share of each emotion over entries with a score map."""
     return M.emotion_trend(_entries(spark, base_dir))
 
 
 def mood_day_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: active days and the longest and current runs of consecutive active days."""
     return M.mood_day_streaks(_entries(spark, base_dir))
 
 
 def negative_run_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: the longest and the current run of consecutive Sad or Angry entries."""
     return M.negative_run_lengths(_entries(spark, base_dir))
 
 
 def risk_transitions(spark: SparkSession, base_dir: str, streak: int = 3) -> DataFrame:
+    """Every entry after which an employee's risk flag turns on or off."""
     return M.risk_transitions(_entries(spark, base_dir), _staff(spark, base_dir), streak)
 
 
 def team_weekly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Anonymous weekly figures over employees' entries."""
     return M.team_weekly_summary(_entries(spark, base_dir), _staff(spark, base_dir))
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored day: entries, late entries and the largest delay in seconds."""
     return M.late_arrival_report(_entries(spark, base_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct users with an entry, per stored day."""
     return M.approx_daily_active_users(_entries(spark, base_dir))
 
 
 def approx_compound_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: exact score count and approximate 10th, 50th and 90th percentiles."""
     return M.approx_compound_quantiles(_entries(spark, base_dir))
 
 
 def reconcile_emotion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analysed entries with the Neutral-to-Sad override and the display label."""
     return M.reconcile_emotion(_entries(spark, base_dir))
 
 

@@ -14,14 +14,17 @@ from ..sources.tables import SCHEMAS, read_table
 
 
 def check_roster_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staff row with a flag for a malformed or missing email."""
     return R.check_roster_emails(read_table(spark, base_dir, "staff"))
 
 
 def lookup_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each upload's uploader email resolved to roster users."""
     return R.lookup_users(read_table(spark, base_dir, "uploads"), read_table(spark, base_dir, "staff"))
 
 
 def taken_usernames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sign-up usernames flagged taken when the roster already has them."""
     return R.taken_usernames(read_table(spark, base_dir, "account_requests"),
                              read_table(spark, base_dir, "staff"))
 
@@ -53,4 +56,5 @@ def apply_account_requests(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def read_roster(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The roster snapshot written by ``apply_account_requests`` into ``out_dir``."""
     return spark.read.schema(SCHEMAS["staff"]).parquet(os.path.join(out_dir, "staff"))

@@ -49,6 +49,7 @@ MOOD_TABLE_SCHEMA = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

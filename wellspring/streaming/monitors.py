@@ -50,6 +50,7 @@ def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-day mood counts: the newest row of each (day, mood)."""
     c = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out_dir, "changes"))
     latest = c.groupBy("mood_date", "mood").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.select("mood_date", "mood", "n")
@@ -136,10 +137,12 @@ def stream_risk_monitor(spark: SparkSession, source_dir: str, staff: DataFrame,
 
 
 def read_risk_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every change the risk monitor has written, with its micro-batch id."""
     return spark.read.schema(RISK_CHANGES_SCHEMA).parquet(os.path.join(out_dir, "changes"))
 
 
 def read_risk_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each employee's current risk state: the newest change of each user."""
     c = read_risk_changes(spark, out_dir)
     latest = c.groupBy("user_id").agg(
         F.max_by(F.struct("at_risk", "last_micros", "last_sentiment"), "batch_id").alias("s"))
