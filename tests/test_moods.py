@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wellspring.operators import moods as M
@@ -168,3 +170,31 @@ def test_day_streaks(spark):
     rows += [(30, 2, "Sad", dt.datetime(2025, 2, 1, 9))]
     got = {r["user_id"]: tuple(r)[1:] for r in M.mood_day_streaks(entries(spark, rows + rows[:2])).collect()}
     assert got == {1: (6, 3, 1, dt.date(2025, 1, 9)), 2: (1, 1, 1, dt.date(2025, 2, 1))}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_weekly_risk_share_matches_replay(spark, small_dir, odd_dir, which):
+    from wellspring.plans import moods as P
+    from wellspring.sources.tables import read_table
+    small_dir = small_dir if which == "small" else odd_dir
+    emp = {r["id"] for r in read_table(spark, small_dir, "staff").collect()
+           if r["role"] in (None, "employee")}
+    hist = {}
+    for r in {r["id"]: r for r in read_table(spark, small_dir, "mood_entries").collect()}.values():
+        if r["user_id"] in emp:
+            hist.setdefault(r["user_id"], []).append((r["created_at"], r["id"], r["sentiment"]))
+    rows = P.weekly_risk_share(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        end = r["week_start"] + dt.timedelta(days=6)
+        seen = flagged = 0
+        for h in hist.values():
+            upto = sorted(x for x in h if x[0].date() <= end)
+            if not upto:
+                continue
+            seen += 1
+            last = [m for _, _, m in upto[-3:]]
+            neg = [m is not None and m.strip().lower() in ("sad", "angry") for m in last]
+            flagged += len(upto) >= 3 and all(neg)
+        assert (r["employees"], r["at_risk"]) == (seen, flagged), r["week_start"]
+        assert r["at_risk_share"] == flagged / seen

@@ -571,3 +571,33 @@ SELECT user_id, sum(length) AS active_days, CAST(max(length) AS INTEGER) AS long
        CAST(arg_max(length, last_day) AS INTEGER) AS current_streak_days, max(last_day) AS last_active_day
 FROM g GROUP BY user_id
 """
+
+
+def weekly_risk_share(entries: DataFrame, staff: DataFrame, streak: int = 3) -> DataFrame:
+    """Per ISO week of the local entry day, from the first week with an
+    employee entry to the last: employees with at least one entry by the
+    week's end, how many of them are flagged at risk at the week's end, and
+    the share, for the manager's trend of the negative-streak alert.
+
+    A user's flag flips on, off, on ..., so the number flagged at a moment is
+    the running sum of +1 per turn-on and -1 per turn-off over all users; and
+    the number with entries is the running count of first entries.  Both are
+    small per-week series, so no per-user state is kept beyond the chunked
+    replay of ``risk_transitions``."""
+    emp = employees(staff).select(F.col("id").alias("user_id"))
+    e = entries.select("user_id", "created_at").join(emp, "user_id", "left_semi")
+    day_week = week_start(F.to_date("created_at"))
+    flips = (risk_transitions(entries, staff, streak)
+             .groupBy(day_week.alias("week_start"))
+             .agg(F.sum(F.when(F.col("at_risk"), 1).otherwise(-1)).alias("net_flagged")))
+    firsts = (e.groupBy("user_id").agg(F.min("created_at").alias("created_at"))
+              .groupBy(day_week.alias("week_start")).agg(F.count(F.lit(1)).alias("new_users")))
+    weeks = (e.agg(F.min(day_week).alias("lo"), F.max(day_week).alias("hi"))
+             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start")))
+    # One row per week: the running sums run over a few hundred rows at most.
+    upto = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = (weeks.join(flips, "week_start", "left").join(firsts, "week_start", "left")
+              .select("week_start",
+                      F.sum(F.coalesce("new_users", F.lit(0))).over(upto).cast("bigint").alias("employees"),
+                      F.sum(F.coalesce("net_flagged", F.lit(0))).over(upto).cast("bigint").alias("at_risk")))
+    return series.withColumn("at_risk_share", F.col("at_risk") / F.col("employees"))

@@ -99,6 +99,11 @@ def risk_transitions(spark: SparkSession, base_dir: str, streak: int = 3) -> Dat
     return M.risk_transitions(_entries(spark, base_dir), _staff(spark, base_dir), streak)
 
 
+def weekly_risk_share(spark: SparkSession, base_dir: str, streak: int = 3) -> DataFrame:
+    """Per week: employees with entries so far, how many are flagged at risk at the week's end, and the share."""
+    return M.weekly_risk_share(_entries(spark, base_dir), _staff(spark, base_dir), streak)
+
+
 def team_weekly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anonymous weekly figures over employees' entries."""
     return M.team_weekly_summary(_entries(spark, base_dir), _staff(spark, base_dir))
