@@ -198,3 +198,30 @@ def test_weekly_risk_share_matches_replay(spark, small_dir, odd_dir, which):
             flagged += len(upto) >= 3 and all(neg)
         assert (r["employees"], r["at_risk"]) == (seen, flagged), r["week_start"]
         assert r["at_risk_share"] == flagged / seen
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_risk_episodes_match_replay(spark, small_dir, odd_dir, which):
+    from wellspring.plans import moods as P
+    from wellspring.sources.tables import read_table
+    base = small_dir if which == "small" else odd_dir
+    emp = {r["id"] for r in read_table(spark, base, "staff").collect() if r["role"] in (None, "employee")}
+    hist = {}
+    for r in {r["id"]: r for r in read_table(spark, base, "mood_entries").collect()}.values():
+        if r["user_id"] in emp:
+            hist.setdefault(r["user_id"], []).append((r["created_at"], r["id"], r["sentiment"]))
+    want = set()
+    for u, h in hist.items():
+        run, start = 0, None
+        for t, i, m in sorted(h):
+            neg = m is not None and m.strip().lower() in ("sad", "angry")
+            run = run + 1 if neg else 0
+            if run == 3:
+                start = (t, i)
+            elif not neg and start is not None:
+                want.add((u, start[1], start[0], i, t, (t.date() - start[0].date()).days))
+                start = None
+        if start is not None:
+            want.add((u, start[1], start[0], None, None, None))
+    got = {tuple(r) for r in P.risk_episodes(spark, base).collect()}
+    assert got == want

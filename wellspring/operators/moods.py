@@ -601,3 +601,20 @@ def weekly_risk_share(entries: DataFrame, staff: DataFrame, streak: int = 3) ->
                       F.sum(F.coalesce("new_users", F.lit(0))).over(upto).cast("bigint").alias("employees"),
                       F.sum(F.coalesce("net_flagged", F.lit(0))).over(upto).cast("bigint").alias("at_risk")))
     return series.withColumn("at_risk_share", F.col("at_risk") / F.col("employees"))
+
+
+def risk_episodes(entries: DataFrame, staff: DataFrame, streak: int = 3) -> DataFrame:
+    """Every period an employee spent flagged at risk: the entry that turned
+    the flag on and its time, the entry that turned it off and its time
+    (NULL while still at risk), and the length in whole days, for follow-up
+    timeliness reports.  Only the flag flips, a small share of the entries,
+    reach the per-user window that pairs each turn-on with the next turn-off."""
+    flips = risk_transitions(entries, staff, streak)
+    w = Window.partitionBy("user_id").orderBy("created_at", "entry_id")
+    paired = (flips.withColumn("next_id", F.lead("entry_id").over(w))
+              .withColumn("next_at", F.lead("created_at").over(w))
+              .where(F.col("at_risk")))
+    return paired.select(
+        "user_id", F.col("entry_id").alias("start_entry_id"), F.col("created_at").alias("started_at"),
+        F.col("next_id").alias("end_entry_id"), F.col("next_at").alias("ended_at"),
+        F.datediff(F.to_date("next_at"), F.to_date("created_at")).alias("days"))

@@ -104,6 +104,11 @@ def weekly_risk_share(spark: SparkSession, base_dir: str, streak: int = 3) -> Da
     return M.weekly_risk_share(_entries(spark, base_dir), _staff(spark, base_dir), streak)
 
 
+def risk_episodes(spark: SparkSession, base_dir: str, streak: int = 3) -> DataFrame:
+    """Every period an employee spent flagged at risk, with start, end and length in days."""
+    return M.risk_episodes(_entries(spark, base_dir), _staff(spark, base_dir), streak)
+
+
 def team_weekly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Anonymous weekly figures over employees' entries."""
     return M.team_weekly_summary(_entries(spark, base_dir), _staff(spark, base_dir))
