@@ -618,3 +618,33 @@ def risk_episodes(entries: DataFrame, staff: DataFrame, streak: int = 3) -> Data
         "user_id", F.col("entry_id").alias("start_entry_id"), F.col("created_at").alias("started_at"),
         F.col("next_id").alias("end_entry_id"), F.col("next_at").alias("ended_at"),
         F.datediff(F.to_date("next_at"), F.to_date("created_at")).alias("days"))
+
+_FLIPS = "(" + RISK_TRANSITIONS_SQL + ")"
+
+RISK_EPISODES_SQL = f"""
+WITH t AS (SELECT *, lead(entry_id) OVER w AS next_id, lead(created_at) OVER w AS next_at
+           FROM {_FLIPS} WINDOW w AS (PARTITION BY user_id ORDER BY created_at, entry_id))
+SELECT user_id, entry_id AS start_entry_id, created_at AS started_at, next_id AS end_entry_id,
+       next_at AS ended_at, CAST(CAST(next_at AS DATE) - CAST(created_at AS DATE) AS INTEGER) AS days
+FROM t WHERE at_risk
+"""
+
+WEEKLY_RISK_SHARE_SQL = f"""
+WITH e AS (SELECT user_id, created_at FROM mood_entries WHERE user_id IN (SELECT user_id FROM {_EMP})),
+     wk AS (SELECT unnest(generate_series(min(CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE)),
+                                          max(CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE)),
+                                          INTERVAL 7 DAY)) AS week_start FROM e),
+     f AS (SELECT CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS week_start,
+                  sum(CASE WHEN at_risk THEN 1 ELSE -1 END) AS net FROM {_FLIPS} GROUP BY 1),
+     n AS (SELECT CAST(date_trunc('week', CAST(min(created_at) AS DATE)) AS DATE) AS week_start, user_id
+           FROM e GROUP BY user_id),
+     c AS (SELECT week_start, count(*) AS new_users FROM n GROUP BY 1),
+     s AS (SELECT CAST(wk.week_start AS DATE) AS week_start,
+                  sum(coalesce(c.new_users, 0)) OVER (ORDER BY wk.week_start) AS employees,
+                  sum(coalesce(f.net, 0)) OVER (ORDER BY wk.week_start) AS at_risk
+           FROM wk LEFT JOIN f ON f.week_start = CAST(wk.week_start AS DATE)
+                   LEFT JOIN c ON c.week_start = CAST(wk.week_start AS DATE))
+SELECT week_start, CAST(employees AS BIGINT) AS employees, CAST(at_risk AS BIGINT) AS at_risk,
+       at_risk / employees AS at_risk_share
+FROM s
+"""
