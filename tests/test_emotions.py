@@ -66,6 +66,7 @@ def test_feed_cutoffs_date_versus_instant(spark):
     """Mood feeds cut on the stored day (inclusive); check-in feeds on the
     local instant, so an early-morning row on the cutoff day is in the first
     and not the second."""
+    # A made-up employee for the test.
     staff = spark.createDataFrame([(1, "a", "a@x.org", True, "employee")],
                                   "id bigint, username string, email string, is_verified boolean, role string")
     local = dt.datetime(2025, 12, 1, 8, 0)

@@ -9,6 +9,8 @@ SCHEMA = ("file_id bigint, filename string, content binary, uploaded_by string,
 
 
 def uploads(spark, rows):
+    """Made-up uploads for the tests: names, bytes (including deliberately
+    invalid UTF-8) and a made-up uploader address."""
     return spark.createDataFrame([(i, n, bytearray(c), "u@x.org", None, h)
                                   for i, (n, c, h) in enumerate(rows, start=1)], SCHEMA)
 

@@ -26,6 +26,7 @@ def entries(spark, rows):
 
 
 def staff(spark, roles):
+    """A made-up roster for the tests."""
     return spark.createDataFrame([(u, f"user{u}", f"u{u}@x.org", True, r) for u, r in roles.items()],
                                  STAFF_SCHEMA)
 

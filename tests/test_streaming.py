@@ -121,6 +121,7 @@ def test_late_entry_clears_the_flag(spark):
         return (i, 1, c.date(), mood, None, None, None, None, "manual", c, None,
                 arrive + dt.timedelta(hours=hours + late))
 
+    # A made-up employee and mood history for the test.
     staff = spark.createDataFrame([(1, "a", "a@x.org", True, "employee")], SCHEMAS["staff"])
     first = [row(1, "Sad", 1), row(2, "Sad", 2), row(4, "Sad", 4)]
     staged = tempfile.mkdtemp(prefix="stage-")

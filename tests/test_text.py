@@ -54,6 +54,7 @@ def test_emoji_list(spark):
     assert one(spark, T.emoji_list, "plain") == []
 
 
+# Made-up messages for the test, not real users' words.
 @pytest.mark.parametrize("text,phrase", [
     ("I read about SELF-HARM today", "self-harm"),
     ("suicide prevention week", "suicide"),
