@@ -138,3 +138,25 @@ def test_late_entry_clears_the_flag(spark):
     flips = [r["at_risk"] for r in monitors.read_risk_changes(spark, os.path.join(root, "risk"))
              .where("flag_changed").orderBy("batch_id").collect()]
     assert flips == [True, False]
+
+
+def test_restart_without_new_files_changes_nothing(spark, small_dir):
+    files = stage(spark, small_dir, "journal_posts", "received_at", 2)
+    chats = stage(spark, small_dir, "chat_messages", "sent_at", 2)
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(files, os.path.join(root, "posts"))
+    land(chats, os.path.join(root, "chats"))
+    moods_files = stage(spark, small_dir, "mood_entries", "received_at", 2)
+    land(moods_files, os.path.join(root, "moods"))
+    staff = read_table(spark, small_dir, "staff")
+
+    def run():
+        a = monitors.stream_crisis_alerts(spark, os.path.join(root, "posts"), os.path.join(root, "chats"),
+                                          os.path.join(root, "alerts"))
+        c = monitors.stream_daily_mood_counts(spark, os.path.join(root, "moods"), os.path.join(root, "counts"))
+        r = monitors.stream_risk_monitor(spark, os.path.join(root, "moods"), staff, os.path.join(root, "risk"))
+        return (sorted(map(tuple, a.collect())), sorted(map(tuple, c.collect())),
+                sorted(map(tuple, r.collect())))
+
+    first = run()
+    assert run() == first
