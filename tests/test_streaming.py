@@ -8,6 +8,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wellspring.functions.text import crisis_first_phrase
@@ -37,7 +39,9 @@ def land(files, landing):
         shutil.copy(f, landing)
 
 
-def test_mood_ingest_and_counts_equal_batch_after_restart(spark, small_dir):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_mood_ingest_and_counts_equal_batch_after_restart(spark, small_dir, odd_dir, which):
+    small_dir = small_dir if which == "small" else odd_dir
     files = stage(spark, small_dir, "mood_entries", "received_at")
     root = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(root, "landing")
@@ -56,7 +60,9 @@ def test_mood_ingest_and_counts_equal_batch_after_restart(spark, small_dir):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_risk_monitor_equals_batch(spark, small_dir):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_risk_monitor_equals_batch(spark, small_dir, odd_dir, which):
+    small_dir = small_dir if which == "small" else odd_dir
     files = stage(spark, small_dir, "mood_entries", "received_at")
     root = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(root, "landing")
