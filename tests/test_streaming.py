@@ -19,13 +19,17 @@ from wellspring.streaming import ingest, monitors
 
 
 def stage(spark, base_dir, table, order_col, parts=4):
-    """Split a table into ``parts`` files in arrival order, with a few rows
-    re-delivered into a later file; returns the file paths in order."""
+    """Split a table into ``parts`` files in arrival order, then add a last
+    file re-delivering a few rows of the first file; returns the file paths
+    in landing order."""
     df = read_table(spark, base_dir, table)
-    copies = df.orderBy(order_col).limit(5)
     staged = tempfile.mkdtemp(prefix="stage-")
-    df.unionByName(copies).repartitionByRange(parts, order_col).write.parquet(os.path.join(staged, "all"))
-    return sorted(glob.glob(os.path.join(staged, "all", "part-*.parquet")))
+    df.repartitionByRange(parts, order_col).write.parquet(os.path.join(staged, "all"))
+    paths = sorted(glob.glob(os.path.join(staged, "all", "part-*.parquet")))
+    first = spark.read.parquet(paths[0])
+    first.orderBy(order_col).limit(5).coalesce(1).write.parquet(os.path.join(staged, "again"))
+    again = glob.glob(os.path.join(staged, "again", "part-*.parquet"))
+    return paths + again
 
 
 def comparable(df):
@@ -35,8 +39,8 @@ def comparable(df):
 
 def land(files, landing):
     os.makedirs(landing, exist_ok=True)
-    for f in files:
-        shutil.copy(f, landing)
+    for k, f in enumerate(files):
+        shutil.copy(f, os.path.join(landing, f"{len(os.listdir(landing)):04d}-{k}-" + os.path.basename(f)))
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
