@@ -37,10 +37,19 @@ def comparable(df):
     return df.withColumn("emotion_scores", F.array_sort(F.map_entries("emotion_scores")))
 
 
+_CLOCK = [1_700_000_000]
+
+
 def land(files, landing):
+    """Copy files into a landing folder the way they arrive: one after the
+    other, each with a later modification time (the order a file source
+    reads them in)."""
     os.makedirs(landing, exist_ok=True)
     for k, f in enumerate(files):
-        shutil.copy(f, os.path.join(landing, f"{len(os.listdir(landing)):04d}-{k}-" + os.path.basename(f)))
+        target = os.path.join(landing, f"{len(os.listdir(landing)):04d}-{k}-" + os.path.basename(f))
+        shutil.copy(f, target)
+        _CLOCK[0] += 10
+        os.utime(target, (_CLOCK[0], _CLOCK[0]))
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -141,8 +150,7 @@ def test_late_entry_clears_the_flag(spark):
     assert [tuple(r) for r in state.select("at_risk", "last_sentiment").collect()] == [(True, "Sad")]
     late = [row(3, "Happy", 3, late=30)]
     spark.createDataFrame(late, SCHEMAS["mood_entries"]).coalesce(1).write.parquet(os.path.join(staged, "b"))
-    for i, f in enumerate(glob.glob(os.path.join(staged, "b", "part-*.parquet"))):
-        shutil.copy(f, os.path.join(landing, f"late-{i}.parquet"))
+    land(glob.glob(os.path.join(staged, "b", "part-*.parquet")), landing)
     state = monitors.stream_risk_monitor(spark, landing, staff, os.path.join(root, "risk"))
     assert [tuple(r) for r in state.select("at_risk", "last_sentiment").collect()] == [(False, "Sad")]
     flips = [r["at_risk"] for r in monitors.read_risk_changes(spark, os.path.join(root, "risk"))
