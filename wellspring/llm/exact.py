@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm.tables import load, settle
+from wellspring.llm.tables import load, settle, without
 
 FAN_IN = 16
 
@@ -80,3 +80,8 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN, id_col: str = "doc_i
 def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the copy that stays and the size of its group."""
     return exact_duplicates(load(spark, base_dir, "documents"))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group of equal texts, with all its columns."""
+    return without(docs, exact_duplicates(docs).where("NOT kept"))

@@ -37,3 +37,9 @@ def text_bytes(docs: DataFrame, text_col: str = "text") -> int:
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts hold ``amount`` when each takes about ``per_part``."""
     return max(1, -(-amount // per_part))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` isn't in ``dropped``; rows without an id stay."""
+    ids = settle(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)

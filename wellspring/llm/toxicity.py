@@ -248,3 +248,15 @@ def score_documents(spark: SparkSession, base_dir: str, threshold: float = 0.7)
     return find_toxic(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"), "n_words", "passages")
+
+
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (shared.value.segments(t.as_py()) for t in batch.column(at))
+            yield batch.filter(pa.array([shared.value.score(total_rise(s), n) < threshold for s, n in found], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
