@@ -148,7 +148,8 @@ def _partners(members: DataFrame, labels: DataFrame, sketches: DataFrame, least:
     """
     now = members.join(labels, "node")
     split = (now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-             .where("low != high").select("key", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks")))
+             .where("low != high AND n > 2")  # the first round compares both nodes of a pair
+             .select("key", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = (now.join(split, "key").join(sketches, "node").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -217,14 +218,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     most = FIRST_PARTNERS
     while True:
         pairs = settle(_partners(members.drop("pivot"), labels, sketches, least, most), "partners")
-        fresh = pairs.join(tested, ["a", "b"], "left_anti")
-        if fresh.isEmpty():
-            if pairs.where("more").isEmpty():
-                break
-        else:
-            found = _confirmed(fresh.drop("more"), sets, percent)
-            labels, tested = relabel(labels, found.where("linked")), tested.unionByName(found)
-        most *= 8
+        found = _confirmed(pairs.join(tested, ["a", "b"], "left_anti").drop("more"), sets, percent)
+        if pairs.where("more").isEmpty():  # then every pair in question has been tested
+            labels = relabel(labels, found.where("linked"))
+            break
+        labels, tested, most = relabel(labels, found.where("linked")), tested.unionByName(found), most * 8
     named = nodes.select("set_hash", "node", "first_id").join(labels, "node")
     smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = (nodes.select("set_hash", "node", "first_id").join(labels, "node", "left").join(smallest, "label", "left")

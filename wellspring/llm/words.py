@@ -21,7 +21,7 @@ def split_words(text: str | None, lower: bool = False) -> list[bytes]:
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
 
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
