@@ -34,9 +34,9 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("width,block", [(2, 50_000), (2, 20), (5, 50_000)])
+@pytest.mark.parametrize("width,block", [(2, 1 << 24), (2, 20_000), (5, 1 << 24)])
 def test_matches_all_pairs(table, monkeypatch, width, block):
-    monkeypatch.setattr(module, "BLOCK_NODES", block)
+    monkeypatch.setattr(module, "BLOCK_BYTES", block)
     rng, rows = random.Random(3), odd_rows()
     for family in range(12):
         text = prose(200 + family, 150)

@@ -6,11 +6,11 @@ a sharp estimate of high similarities from one exclusive-or and a bit count,
 which discards most chance meetings; the sets themselves decide the rest.
 
 Texts with the same set are one node.  Within a band's bucket a first round
-compares every node with one pivot only.  Later rounds look at nodes of one
-bucket that are still in different groups and compare each with its likeliest
-partners, more of them every round, until no such pair is left untested.  So
-every pair that a band proposes ends up linked, connected or refuted, without
-listing all pairs of a large group.
+compares every node with one pivot only.  A second round looks at buckets that
+still hold nodes of different groups and compares those outside the largest
+group with the others, likeliest first, until they are connected or no partner
+is left.  So every pair that a band proposes ends up linked, connected or
+refuted, without listing all pairs of a large group.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.components import relabel
 from wellspring.llm.tables import load, settle, without
-from wellspring.llm.words import mix, shingles, split_words
+from wellspring.llm.words import is_in, mix, shingles, split_words
 
 #: A pair of similarity 0.8 shares no band once in about 1.6 million cases.
 BANDS, BAND_ROWS = 36, 5
@@ -34,9 +33,8 @@ SKETCH_BITS = 512
 #: How far an odd sketch's estimate may fall short: over five standard deviations.
 SLACK = 0.2
 
-#: Nodes of one bucket that are compared in one task at most, per side.
-BLOCK_NODES = 50_000
-FIRST_PARTNERS = 4
+#: Bytes of shingle hashes that are compared with each other in one task, per side.
+BLOCK_BYTES = 24 << 20
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 2 ** 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -125,60 +123,65 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b, linked``: whether the pairs' sets share ``percent`` of their union."""
+    """Those of the pairs ``a, b`` whose sets share ``percent`` of their union."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.intersect1d(x, y, assume_unique=True).size
+                both = int(is_in(x, y).sum())
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())],
-                                             ["a", "b", "linked"])
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return settle(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-                  .mapInArrow(task, "a long, b long, linked boolean"), "confirmed")
+    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+            .mapInArrow(task, "a long, b long"))
 
 
-def _partners(members: DataFrame, labels: DataFrame, sketches: DataFrame, least: float, most: int) -> DataFrame:
-    """``a, b, more``: for nodes of one bucket but different groups, their likeliest partners.
+def _missing_links(members: DataFrame, labels: DataFrame, sketches: DataFrame, sets: DataFrame,
+                   least: float, percent: int) -> DataFrame:
+    """``a, b``: links that join groups whose nodes still share a bucket.
 
-    ``more`` tells that a node has further ones.  Large buckets are compared
+    Buckets that hold several groups are put together where they overlap, so a
+    node's set travels once and not once per band.  What is large is compared
     block by block.
     """
     now = members.join(labels, "node")
     split = (now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-             .where("low != high AND n > 2")  # the first round compares both nodes of a pair
-             .select("key", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = (now.join(split, "key").join(sketches, "node").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "label", "sketch"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+             .where("low != high AND n > 2").select("key"))  # the first round compares both nodes of a pair
+    links = settle(members.join(split, "key").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), "meetings")
+    met = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    areas = relabel(met.select("node", F.col("node").alias("label")), links).toDF("node", "area")
+    rows = settle(areas.join(labels, "node").join(sketches, "node").join(sets, "node"), "areas")
+    blocks = rows.groupBy("area").agg(F.ceil(F.sum(F.octet_length("members")) / BLOCK_BYTES).cast("int").alias("blocks"))
+    pairs = (rows.join(blocks, "area").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("area", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     "node", "label", "sketch", "members"))
+
+    def compare(group: pa.Table) -> pa.Table:
         node, label = group["node"].to_numpy(), group["label"].to_numpy()
-        sketch = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(node), -1)
-        names, inverse, counts = np.unique(label, return_inverse=True, return_counts=True)
-        outside = np.flatnonzero(inverse != counts.argmax())
-        found = []
-        step = max(1, (1 << 21) // len(node))
-        for at in range(0, len(outside), step):
-            some = outside[at:at + step]
-            differing = np.zeros((len(some), len(node)), np.int64)
-            for word in range(sketch.shape[1]):
-                differing += np.bitwise_count(sketch[some, word][:, None] ^ sketch[:, word][None, :])
-            likely = estimate(differing)
-            likely[label[some][:, None] == label[None, :]] = -np.inf
-            for row, one in zip(likely, some):
-                hits = np.flatnonzero(row >= least)
-                if len(hits):
-                    best = hits[np.lexsort((node[hits], -row[hits]))][:most]
-                    found.append(pd.DataFrame({"a": np.minimum(node[one], node[best]), "b": np.maximum(node[one], node[best]),
-                                               "more": len(hits) > most}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "more": []}).astype({"a": int, "b": int, "more": bool})
-
-    return (rows.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long, more boolean")
-            .groupBy("a", "b").agg(F.max("more").alias("more")))
+        names, label, counts = np.unique(label, return_inverse=True, return_counts=True)
+        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+        sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in group["members"]]
+        sizes, found = np.array([len(s) for s in sets]), []
+        for one in np.flatnonzero(label != counts.argmax()).tolist():
+            likely = estimate(np.bitwise_count(sketch ^ sketch[one]).sum(axis=1, dtype=np.int64))
+            others = np.flatnonzero((likely >= least) & (label != label[one]))
+            others = others[np.argsort(-likely[others], kind="stable")]
+            step = 4  # most are settled by their likeliest partners
+            while len(others):
+                some, others = others[:step], others[step:]
+                ends = np.cumsum(sizes[some])
+                both = np.add.reduceat(is_in(np.concatenate([sets[n] for n in some]), sets[one]).astype(np.int64), ends - sizes[some])
+                for other in some[100 * both >= percent * (sizes[one] + sizes[some] - both)].tolist():
+                    if label[other] != label[one]:
+                        found.append((node[one], node[other]))
+                        label[label == label[other]] = label[one]
+                others = others[label[others] != label[one]]
+                step = min(4 * step, 1024)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return pairs.groupBy("area", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -213,16 +216,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stars = (members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
              .join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
              .where(differing <= most_differing).select("a", "b"))
-    tested = _confirmed(stars, sets, percent)
-    labels = relabel(labels, tested.where("linked"))
-    most = FIRST_PARTNERS
-    while True:
-        pairs = settle(_partners(members.drop("pivot"), labels, sketches, least, most), "partners")
-        found = _confirmed(pairs.join(tested, ["a", "b"], "left_anti").drop("more"), sets, percent)
-        if pairs.where("more").isEmpty():  # then every pair in question has been tested
-            labels = relabel(labels, found.where("linked"))
-            break
-        labels, tested, most = relabel(labels, found.where("linked")), tested.unionByName(found), most * 8
+    labels = relabel(labels, _confirmed(stars, sets, percent))
+    labels = relabel(labels, _missing_links(members, labels, sketches, sets, least, percent))
     named = nodes.select("set_hash", "node", "first_id").join(labels, "node")
     smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = (nodes.select("set_hash", "node", "first_id").join(labels, "node", "left").join(smallest, "label", "left")

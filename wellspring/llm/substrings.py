@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import load, parts_for, text_bytes
-from wellspring.llm.words import hash_windows, hash_words, split_words
+from wellspring.llm.words import hash_windows, hash_words, is_in, split_words
 
 PHRASE_WORDS = 35
 
@@ -122,13 +122,6 @@ def repeated_passages(docs: DataFrame, phrase_words: int = PHRASE_WORDS) -> Data
         parse, "doc_id long, n_words long, n_removed long, spans array<struct<start int, end int>>, kept_text string")
 
 
-def is_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which keys a sorted array holds."""
-    if not len(known):
-        return np.zeros(len(keys), bool)
-    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-
-
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of 35 words and more that occur elsewhere too."""
     return (repeated_passages(load(spark, base_dir, "documents"))
