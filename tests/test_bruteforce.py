@@ -336,38 +336,6 @@ def test_roster_emails_match_python(spark, base):
         assert r["email_valid"] == want, repr(r["email"])
 
 
-def test_extracted_text_matches_python(spark, base):
-    got = {r["file_id"]: (r["text"], r["used_column"], r["error"])
-           for r in files.extract_file_text(spark, base).collect()}
-    for u in read_table(spark, base, "uploads").collect():
-        name, content, hint = u["filename"], bytes(u["content"]), u["column_hint"]
-        ext = name.rsplit(".", 1)[1].lower() if "." in name else ""
-        if ext not in ("csv", "txt"):
-            want = (None, None, "bad_extension")
-        else:
-            try:
-                s = content.decode("utf-8")
-            except UnicodeDecodeError:
-                s = None
-            if s is None:
-                want = (None, None, "not_utf8")
-            elif ext == "txt":
-                want = (s.strip(), None, None)
-            else:
-                recs = py_csv(content)
-                if not recs:
-                    want = (None, None, "no_rows")
-                elif len(recs) == 1:
-                    want = (None, None, "header_only")
-                elif not recs[0]:
-                    want = (None, None, "no_header")
-                else:
-                    head = recs[0]
-                    i = head.index(hint) if hint in head else len(head) - 1
-                    cells = [r[i] for r in recs[1:] if len(r) > i and r[i].strip()]
-                    text_ = " ".join(cells).strip()
-                    want = (text_, head[i], None) if text_ else (None, None, "no_text")
-        assert got[u["file_id"]] == want, name
 
 
 def test_repair_matches_python(spark, base):

@@ -178,3 +178,13 @@ def test_restart_without_new_files_changes_nothing(spark, small_dir):
 
     first = run()
     assert run() == first
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    """A table of several files, the newest arrivals first, gives the same counts."""
+    from wellspring.plans import streams
+    raw = spark.read.parquet(os.path.join(small_dir, "mood_entries.parquet"))
+    raw.repartitionByRange(3, raw["received_at"].desc()).write.parquet(str(tmp_path / "mood_entries.parquet"))
+    want = streams.stream_daily_mood_counts(spark, small_dir).collect()
+    got = streams.stream_daily_mood_counts(spark, str(tmp_path)).collect()
+    assert want and sorted(map(str, got)) == sorted(map(str, want))

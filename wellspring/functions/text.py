@@ -82,11 +82,11 @@ def escape_markup_leftovers(c: Column | str) -> Column:
     return F.regexp_replace(s, F.lit(">"), F.lit("&gt;"))
 
 
-def sanitize(c: Column | str, max_chars: int = MAX_TEXT_CHARS) -> Column:
+def sanitize(c: Column | str, max_chars: int | None = MAX_TEXT_CHARS) -> Column:
     """Strip, remove markup, escape leftovers and keep the first ``max_chars``
-    code points.  There is no second strip."""
+    code points, or all with None.  There is no second strip."""
     s = escape_markup_leftovers(remove_markup(strip_ws(c)))
-    return F.substring(s, 1, max_chars)
+    return s if max_chars is None else F.substring(s, 1, max_chars)
 
 
 def is_blank_after_markup(c: Column | str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,9 @@ def profile_txt(uploads: DataFrame, preview: int = PREVIEW_ROWS) -> DataFrame:
 
 def csv_records(text: str) -> list[list[str]]:
     """RFC 4180 records: quoted fields keep commas and line breaks, '""' is a
-    quote, records end at \\n, \\r\\n or \\r, a blank line is an empty record."""
+    quote, records end at \\n, \\r\\n or \\r, a blank line is an empty record.
+    Fields may be of any length."""
+    csv.field_size_limit(sys.maxsize)
     return list(csv.reader(io.StringIO(text, newline="")))
 
 
@@ -106,32 +109,30 @@ def profile_csv(uploads: DataFrame, preview: int = PREVIEW_ROWS) -> DataFrame:
     return files.mapInPandas(lambda it: _profile_csv_batches(it, preview), PROFILE_CSV_SCHEMA)
 
 
-def extract_csv_text(text: str, column: str | None) -> tuple[str | None, str | None, str | None]:
-    """(text, used_column, error) of one CSV file."""
-    recs = csv_records(text)
-    if not recs:
-        return None, None, "no_rows"
-    if len(recs) == 1:
-        return None, None, "header_only"
-    header = recs[0]
-    if not header:
-        return None, None, "no_header"
-    idx = header.index(column) if column is not None and column in header else len(header) - 1
-    cells = [r[idx] for r in recs[1:] if len(r) > idx and r[idx].strip()]
-    joined = " ".join(cells).strip()
-    if not joined:
-        return None, None, "no_text"
-    return joined, header[idx], None
-
-
-EXTRACT_SCHEMA = "file_id BIGINT, text STRING, used_column STRING, error STRING"
-
-
-def _extract_csv_batches(batches):
+def _parse_csv_batches(batches):
     for pdf in batches:
-        out = [(fid, *extract_csv_text(bytes(content).decode("utf-8"), hint))
-               for fid, content, hint in zip(pdf["file_id"], pdf["content"], pdf["column_hint"])]
-        yield pd.DataFrame(out, columns=["file_id", "text", "used_column", "error"])
+        yield pd.DataFrame({"file_id": pdf["file_id"], "column_hint": pdf["column_hint"],
+                            "records": [csv_records(bytes(c).decode("utf-8")) for c in pdf["content"]]})
+
+
+def csv_column_text(files: DataFrame) -> DataFrame:
+    """``file_id, text, used_column, error`` of parsed CSV files.
+
+    ``files`` has ``records``, the header first, and ``column_hint``.  Python
+    only parses; which column counts and which cells are blank is decided
+    here, by expressions."""
+    header = F.try_element_at("records", F.lit(1))
+    hinted = F.coalesce(F.array_position(header, F.col("column_hint")), F.lit(0)).cast("int")
+    chosen = files.withColumn("header", header).withColumn(
+        "place", F.when(hinted > 0, hinted).otherwise(F.size(header)))
+    values = F.transform(F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))),
+                         lambda record: F.get(record, F.col("place") - 1))
+    text = strip_ws(F.array_join(F.filter(values, lambda value: strip_ws(value) != ""), " "))
+    error = (F.when(F.size("records") == 0, "no_rows").when(F.size("records") == 1, "header_only")
+             .when(F.size("header") == 0, "no_header").when(text == "", "no_text"))
+    return chosen.withColumn("error", error).select(
+        "file_id", F.when(F.col("error").isNull(), text).alias("text"),
+        F.when(F.col("error").isNull(), F.get("header", F.col("place") - 1)).alias("used_column"), "error")
 
 
 def extract_file_text(uploads: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def extract_file_text(uploads: DataFrame) -> DataFrame:
     txt = base.where(F.col("error").isNull() & (F.col("ext") == "txt")).select(
         "file_id", strip_ws(decoded()).alias("text"),
         F.lit(None).cast("string").alias("used_column"), F.lit(None).cast("string").alias("error"))
-    csv_part = (base.where(F.col("error").isNull() & (F.col("ext") == "csv"))
-                .select("file_id", "content", "column_hint")
-                .mapInPandas(_extract_csv_batches, EXTRACT_SCHEMA))
+    parsed = (base.where(F.col("error").isNull() & (F.col("ext") == "csv"))
+              .select("file_id", "content", "column_hint")
+              .mapInPandas(_parse_csv_batches, "file_id BIGINT, column_hint STRING, records ARRAY<ARRAY<STRING>>"))
+    csv_part = csv_column_text(parsed)
     return rejected.unionByName(txt).unionByName(csv_part)

@@ -74,7 +74,8 @@ def with_repair(df: DataFrame, text_col: str, rules: dict[str, str],
     pattern = repair_pass_pattern(rules)
     any_term = "|".join("\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E" for t in rules)
     repl = string_map(rules)
-    # A terminating rule set settles within one pass per rule plus one.
+    # Most texts settle within one pass per rule plus one; the rest go on for
+    # as many passes as every rule needs to apply at every character.
     bound = max_passes or (len(rules) + 1)
 
     def one_pass(s: Column) -> Column:
@@ -94,6 +95,9 @@ def with_repair(df: DataFrame, text_col: str, rules: dict[str, str],
     untouched = F.struct(text.alias("t"), F.lit(0).alias("n"), F.lit(True).alias("done"))
     tmp = f"_{out}_repair"
     df = df.withColumn(tmp, F.when(text.rlike(any_term), folded).otherwise(untouched))
+    if not max_passes:
+        rest = F.sequence(F.lit(1), F.length(text) * len(rules) + 1)
+        df = df.withColumn(tmp, F.when(F.col(f"{tmp}.done"), F.col(tmp)).otherwise(F.aggregate(rest, F.col(tmp), step)))
     return (df.withColumn(out, F.col(f"{tmp}.t"))
             .withColumn(passes_col, F.when(text.isNotNull(), F.col(f"{tmp}.n")))
             .drop(tmp))

@@ -37,6 +37,9 @@ def build_session(app_name: str = "wellspring", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                # Uploaded files are megabyte rows: bound Arrow batches by bytes.
                .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
+               # Streams remember ids: keep that state on disk, not on the heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

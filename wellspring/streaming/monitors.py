@@ -15,7 +15,7 @@ from ..functions import text as T
 from ..functions.moods import NEGATIVE_MOODS, canonical_mood, employees
 from ..functions.timefn import wall_micros
 from ..sources.files import committed
-from .common import DEFAULT_DEDUP_DELAY, checkpoint, read_stream, run_to_end
+from .common import DEFAULT_DEDUP_DELAY, checkpoint, read_stream, remembered, run_to_end
 
 # --------------------------------------------------------------------------
 # Per-day mood counts
@@ -26,7 +26,7 @@ COUNTS_SCHEMA = "mood_date DATE, mood STRING, n BIGINT, batch_id BIGINT"
 
 def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
                              file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                             dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                             dedup_delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Keep (mood_date, mood) -> distinct entries current.
 
     The count state is keyed by stored day, so a late entry, however late,
@@ -34,7 +34,7 @@ def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
     writes the updated days to its own folder; the current counts are the
     newest row of each (day, mood)."""
     raw = read_stream(spark, source_dir, "mood_entries", file_glob, max_files_per_trigger)
-    dedup = raw.withWatermark("received_at", dedup_delay).dropDuplicates(["id", "received_at"])
+    dedup = remembered(raw, "received_at", dedup_delay).dropDuplicates(["id", "received_at"])
     counts = (dedup.select("mood_date", F.coalesce(canonical_mood("sentiment"), F.lit("unknown")).alias("mood"))
               .groupBy("mood_date", "mood").agg(F.count(F.lit(1)).alias("n")))
     changes = os.path.join(out_dir, "changes")
@@ -163,7 +163,7 @@ ALERT_SCHEMA = "item_id STRING, user_id BIGINT, at TIMESTAMP, first_phrase STRIN
 def stream_crisis_alerts(spark: SparkSession, posts_dir: str, chats_dir: str, out_dir: str,
                          posts_glob: str = "*.parquet", chats_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None,
-                         dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                         dedup_delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """One alert per journal post or user chat turn containing a crisis
     phrase, written exactly once to ``out_dir``/alerts.  Only flagged items
     enter the de-duplication state."""
@@ -177,8 +177,8 @@ def stream_crisis_alerts(spark: SparkSession, posts_dir: str, chats_dir: str, ou
                               F.col("turn").cast("string")).alias("item_id"),
                      "user_id", F.col("sent_at").alias("at"), "text",
                      F.col("sent_at").alias("arrived")))
-    items = (posts.withWatermark("arrived", dedup_delay)
-             .unionByName(chats.withWatermark("arrived", dedup_delay)))
+    items = (remembered(posts, "arrived", dedup_delay)
+             .unionByName(remembered(chats, "arrived", dedup_delay)))
     alerts = (items.withColumn("first_phrase", T.crisis_first_phrase("text"))
               .where(F.col("first_phrase").isNotNull())
               .dropDuplicates(["item_id", "arrived"])
