@@ -12,6 +12,8 @@ distinct words and pairs.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,16 @@ def grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return hash_windows(hashes, 1) & ~np.uint64(1), hash_windows(hashes, 2) | np.uint64(1)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts as compressed 64-bit integers: nearly all are small."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def unpacked(counts: pa.Scalar) -> np.ndarray:
+    """The counts that ``packed`` wrote."""
+    return np.frombuffer(zlib.decompress(counts.as_buffer()), np.int64)
+
+
 def _sums(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted distinct keys, and the sum of each count for each of them."""
     order = np.argsort(keys)
@@ -83,22 +95,22 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
         group = texts["text_group"][0].as_py() if parts else 0
         return pa.table({"block": pa.array([b for b, _ in parts], pa.int32()), "text_group": pa.array([group] * len(parts), pa.int64()),
                          "keys": pa.array([keys[p].tobytes() for _, p in parts], pa.binary()),
-                         "raw": pa.array([raw[p].astype(np.uint32).tobytes() for _, p in parts], pa.binary()),
-                         "chosen": pa.array([chosen[p].astype(np.uint32).tobytes() for _, p in parts], pa.binary())})
+                         "raw": pa.array([packed(raw[p]) for _, p in parts], pa.binary()),
+                         "chosen": pa.array([packed(chosen[p]) for _, p in parts], pa.binary())})
 
     def answer(block: pa.Table) -> pa.Table:
         asked = [np.frombuffer(k.as_buffer(), np.uint64) for k in block["keys"]]
-        counts = [np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in block[name]]) for name in ("raw", "chosen")]
+        counts = [np.concatenate([unpacked(c) for c in block[name]]) for name in ("raw", "chosen")]
         keys, *sums = _sums(np.concatenate(asked), *counts)
         places = [np.searchsorted(keys, k) for k in asked]
         return pa.table({"text_group": block["text_group"], "block": block["block"], "doc_id": pa.nulls(len(asked), pa.int64()),
-                         "raw": pa.array([sums[0][p].tobytes() for p in places], pa.binary()),
-                         "chosen": pa.array([sums[1][p].tobytes() for p in places], pa.binary())})
+                         "raw": pa.array([packed(sums[0][p]) for p in places], pa.binary()),
+                         "chosen": pa.array([packed(sums[1][p]) for p in places], pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         own, keys, *_ = counted(texts, {i for i in answers["doc_id"].to_pylist() if i is not None})
         blocks = answers.filter(pa.compute.is_valid(answers["block"])).sort_by("block")
-        every = [np.concatenate([np.empty(0, np.int64), *(np.frombuffer(c.as_buffer(), np.int64) for c in blocks[name])])
+        every = [np.concatenate([np.empty(0, np.int64), *(unpacked(c) for c in blocks[name])])
                  for name in ("raw", "chosen")]
         rows = []
         for words, pairs, is_target in own:
