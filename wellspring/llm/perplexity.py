@@ -43,6 +43,18 @@ def unpacked(counts: pa.Scalar) -> np.ndarray:
     return np.frombuffer(zlib.decompress(counts.as_buffer()), np.int64)
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed steps, byte by byte: the steps' high bytes are zero."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked_keys(keys: pa.Scalar) -> np.ndarray:
+    """The keys that ``packed_keys`` wrote."""
+    steps = np.frombuffer(zlib.decompress(keys.as_buffer()), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _sums(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sorted distinct keys, and the sum of each count for each of them."""
     order = np.argsort(keys)
@@ -68,7 +80,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     one all are or aren't.
     """
     total = text_bytes(docs)
-    groups = parts_for(total, min(64 << 20, max(2 << 20, total // 200)))
+    groups = parts_for(total, min(64 << 20, max(8 << 20, total // 200)))
     blocks = parts_for(total * 3 // 2, BLOCK_BYTES)
 
     def group_of(key):
@@ -94,12 +106,12 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
         parts = list(by_block(keys, blocks)) if texts.num_rows else []
         group = texts["text_group"][0].as_py() if parts else 0
         return pa.table({"block": pa.array([b for b, _ in parts], pa.int32()), "text_group": pa.array([group] * len(parts), pa.int64()),
-                         "keys": pa.array([keys[p].tobytes() for _, p in parts], pa.binary()),
+                         "keys": pa.array([packed_keys(keys[p]) for _, p in parts], pa.binary()),
                          "raw": pa.array([packed(raw[p]) for _, p in parts], pa.binary()),
                          "chosen": pa.array([packed(chosen[p]) for _, p in parts], pa.binary())})
 
     def answer(block: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k.as_buffer(), np.uint64) for k in block["keys"]]
+        asked = [unpacked_keys(k) for k in block["keys"]]
         counts = [np.concatenate([unpacked(c) for c in block[name]]) for name in ("raw", "chosen")]
         keys, *sums = _sums(np.concatenate(asked), *counts)
         places = [np.searchsorted(keys, k) for k in asked]
