@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from wellspring.llm import near_duplicates as module
-from wellspring.llm.near_duplicates import drop_near_duplicates, estimate, min_hashes, near_duplicates, odd_sketches
+from wellspring.llm.near_duplicates import _likely_rows, drop_near_duplicates, estimate, min_hashes, near_duplicates, odd_sketches
 
 from .conftest import odd_rows, prose
 
@@ -69,3 +69,9 @@ def test_sketches_estimate_similarity():
             differing = np.unpackbits(sketch[0] ^ sketch[1]).sum()
             errors.append(estimate(differing) - share)
         assert abs(np.mean(errors)) < 0.02 and np.abs(errors).max() < 0.2
+
+
+def test_filter_before_the_exchange_keeps_wanted_rows(spark):
+    rows = spark.range(4000).selectExpr("id", "xxhash64(id) AS row_key")
+    kept = {r.id for r in _likely_rows(rows, rows.where("id % 10 = 0").select("row_key")).collect()}
+    assert set(range(0, 4000, 10)) <= kept and len(kept) < 420

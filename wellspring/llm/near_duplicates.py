@@ -36,6 +36,9 @@ SLACK = 0.2
 #: Bytes of shingle hashes that are compared with each other in one task, per side.
 BLOCK_BYTES = 24 << 20
 
+#: The filter before the texts' exchange: so many bitmaps of 4 KB each, 16 MB at every size of input.
+BITMAPS, BITMAP_BITS = 4096, 32768
+
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 2 ** 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2 ** 32, BANDS * BAND_ROWS, np.uint32)
@@ -108,6 +111,20 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(task, "doc_id long, text_key long, n_shingles long, set_hash binary, bands array<long>, sketch binary")
 
 
+def _likely_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``row_key`` isn't in ``wanted``.
+
+    A bitmap of fixed size tells them apart before anything is exchanged.  The
+    fuller it gets, the more other rows pass; no wanted row is lost.
+    """
+    bitmap = F.pmod("row_key", F.lit(BITMAPS))
+    bit = F.pmod(F.shiftright("row_key", 12), F.lit(BITMAP_BITS))
+    marks = wanted.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return texts.join(F.broadcast(marks), bitmap == F.col("bitmap")).where(is_set).drop("bitmap", "bits")
+
+
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``node, members``: the sorted shingle hashes of the nodes' texts."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,6 +134,8 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), F.col("text").cast("string"))
     wanted = nodes.select("node", "one.doc_id", "one.text_key")
+    texts = _likely_rows(texts.withColumn("row_key", F.xxhash64("id", "key")),
+                         wanted.select(F.xxhash64("doc_id", "text_key").alias("row_key")))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     return settle(texts.join(wanted, same).select("node", "text").mapInArrow(task, "node long, members binary")
                   .dropDuplicates(["node"]), "shingle-sets")
