@@ -12,13 +12,17 @@ from ..functions.text import crisis_first_phrase
 def flagged_items(posts: DataFrame, chats: DataFrame) -> DataFrame:
     """(item_id, user_id, at, first_phrase) of every distinct post and user
     chat turn whose lower-cased text holds a crisis phrase."""
-    p = (posts.dropDuplicates(["post_id"])
+    phrase = crisis_first_phrase("text").alias("first_phrase")
+    p = (posts.select("post_id", "user_id", F.col("posted_at").alias("at"), phrase)
+         .dropDuplicates(["post_id"])
          .select(F.concat(F.lit("post:"), F.col("post_id").cast("string")).alias("item_id"),
-                 "user_id", F.col("posted_at").alias("at"), crisis_first_phrase("text").alias("first_phrase")))
-    c = (chats.where(F.col("role") == "user").dropDuplicates(["conv_id", "turn"])
+                 "user_id", "at", "first_phrase"))
+    c = (chats.where(F.col("role") == "user")
+         .select("conv_id", "turn", "user_id", F.col("sent_at").alias("at"), phrase)
+         .dropDuplicates(["conv_id", "turn"])
          .select(F.concat(F.lit("chat:"), F.col("conv_id").cast("string"), F.lit(":"),
                           F.col("turn").cast("string")).alias("item_id"),
-                 "user_id", F.col("sent_at").alias("at"), crisis_first_phrase("text").alias("first_phrase")))
+                 "user_id", "at", "first_phrase"))
     return p.unionByName(c).where(F.col("first_phrase").isNotNull())
 
 

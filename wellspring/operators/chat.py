@@ -40,11 +40,11 @@ def build_chat_context(turns: DataFrame) -> DataFrame:
 
 def triage_chats(turns: DataFrame, crisis_reply: str = DEFAULT_CRISIS_REPLY) -> DataFrame:
     """Route every user turn: 'blank', 'crisis' (fixed reply) or 'model'."""
-    t = distinct_turns(turns).where(F.col("role") == "user")
-    status = (F.when(F.col("text").isNull() | T.is_blank_after_markup("text"), F.lit("blank"))
+    status = (F.when(F.col("role") != "user", F.lit(None))
+              .when(F.col("text").isNull() | T.is_blank_after_markup("text"), F.lit("blank"))
               .when(T.crisis_first_phrase("text").isNotNull(), F.lit("crisis"))
               .otherwise(F.lit("model")))
-    t = t.withColumn("status", status)
-    return t.select("conv_id", F.col("turn").cast("int").alias("turn"), "user_id", "status",
+    t = distinct_turns(turns.select("conv_id", "turn", "role", "user_id", status.alias("status")))
+    return t.where(F.col("role") == "user").select("conv_id", F.col("turn").cast("int").alias("turn"), "user_id", "status",
                     (F.col("status") == "crisis").alias("flagged"),
                     F.when(F.col("status") == "crisis", F.lit(crisis_reply)).alias("reply"))

@@ -14,7 +14,7 @@ from ..functions.moods import employees
 from ..functions.sqltext import SQL_EMPLOYEES as _EMP
 from ..functions.sqltext import SQL_RESPONSES as _R
 from ..functions.sqltext import SQL_WS, sql_local
-from ..functions.timefn import local_wall_time, week_start
+from ..functions.timefn import instant_from_local, local_wall_time, week_start
 from ..functions.text import strip_ws
 from .moods import employee_names, newest_per_user
 
@@ -87,8 +87,8 @@ def questionnaire_history(responses: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def _employee_responses_since(responses: DataFrame, staff: DataFrame, since_local: str) -> DataFrame:
-    local = local_wall_time("submitted_at")
-    recent = responses.where(local >= F.lit(since_local).cast("timestamp_ntz"))
+    since = instant_from_local(F.lit(since_local).cast("timestamp_ntz"))
+    recent = responses.where(F.col("submitted_at") >= since)  # on the stored column, so the scan can skip
     return distinct_responses(recent).join(employee_names(staff), "user_id")
 
 
@@ -140,23 +140,11 @@ def weekly_checkin_trend(responses: DataFrame) -> DataFrame:
 def checkin_answer_coverage(responses: DataFrame) -> DataFrame:
     """Per answer key: responses holding it, how many of those are blank,
     and how many responses lack it."""
-    r = distinct_responses(responses).select("answers")
-    # One marker row per response carries the total; keys come from the map.
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"),
-                              F.lit(None).cast("string").alias("value"),
-                              F.lit(True).alias("is_marker")))
-    entries = F.transform(F.map_entries("answers"),
-                          lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"),
-                                             F.lit(False).alias("is_marker")))
-    rows = r.select(F.inline(F.concat(marker, entries)))
+    total = distinct_responses(responses.select("response_id")).agg(F.count(F.lit(1))).scalar()
     blank = F.col("value").isNull() | (strip_ws(F.col("value")) == F.lit(""))
-    per_key = rows.groupBy("key", "is_marker").agg(
-        F.count(F.lit(1)).alias("present"), F.count_if(blank).alias("blank"))
-    # per_key holds one row per distinct key plus the marker: tiny.
-    total = F.max(F.when(F.col("is_marker"), F.col("present"))).over(Window.partitionBy())
-    return (per_key.withColumn("total", total).where(~F.col("is_marker"))
-            .select(F.col("key").alias("answer_key"), "present", "blank",
-                    (F.col("total") - F.col("present")).alias("missing")))
+    return (distinct_responses(responses).select(F.explode("answers").alias("answer_key", "value"))
+            .groupBy("answer_key").agg(F.count(F.lit(1)).alias("present"), F.count_if(blank).alias("blank"))
+            .withColumn("missing", total - F.col("present")))
 
 
 # --------------------------------------------------------------------------

@@ -73,9 +73,9 @@ def load_mood_entries(raw: DataFrame) -> DataFrame:
     return type_mood_rows(distinct_entries(raw))
 
 
-def type_mood_rows(e: DataFrame) -> DataFrame:
-    """Row-by-row part of the typed load (no de-duplication), shared by the
-    batch load and the streaming ingest."""
+def type_mood_rows(e: DataFrame, *also: str) -> DataFrame:
+    """Row-by-row part of the typed load (no de-duplication), shared by all
+    jobs that write the mood table.  Columns named in ``also`` are kept."""
     source = F.coalesce(F.col("source"), F.lit("manual"))
     mood = canonical_mood("sentiment")
     score_ok = F.col("compound_score").isNull() | F.col("compound_score").between(-1.0, 1.0)
@@ -84,24 +84,30 @@ def type_mood_rows(e: DataFrame) -> DataFrame:
     return e.select(
         "id", "user_id", "mood_date", "sentiment", mood.alias("mood"), "emotion",
         "compound_score", "confidence", "journal_text", source.alias("source"),
-        "created_at", "emotion_scores", F.coalesce(valid, F.lit(False)).alias("valid"))
+        "created_at", "emotion_scores", F.coalesce(valid, F.lit(False)).alias("valid"), *also)
+
+
+def entry_id(origin: str, key: str) -> Column:
+    """The mood table's id of an entry that has its own key where it comes from."""
+    return F.xxhash64(F.lit(origin), F.col(key)).alias("id")
 
 
 def manual_mood_rows(picks: DataFrame) -> DataFrame:
-    """Manual mood picks -> mood-table rows.
+    """Manual mood picks -> mood-table rows, with their pick_id.
 
     ``picks`` has pick_id, user_id, label, emotion, confidence and picked_at
     (a UTC instant).  Labels are stored as given; the entry is stamped with
-    local wall time and its local date."""
+    local wall time and its local date.  The entry id is derived from the
+    pick_id, so a pick that is appended twice still counts once."""
     created = local_wall_time("picked_at")
-    return picks.select(
-        F.col("pick_id"), F.col("user_id"), F.to_date(created).alias("mood_date"),
+    return type_mood_rows(picks.select(
+        entry_id("manual pick", "pick_id"), "pick_id", "user_id", F.to_date(created).alias("mood_date"),
         F.col("label").alias("sentiment"), F.col("emotion"),
         F.lit(None).cast("double").alias("compound_score"),
         F.col("confidence").cast("double").alias("confidence"),
         F.lit(None).cast("string").alias("journal_text"), F.lit("manual").alias("source"),
         created.alias("created_at"),
-        F.lit(None).cast("map<string,double>").alias("emotion_scores"))
+        F.lit(None).cast("map<string,double>").alias("emotion_scores")), "pick_id")
 
 
 # --------------------------------------------------------------------------

@@ -3,7 +3,8 @@
 Every step is a JVM-side column expression (regular expressions, array and
 higher-order functions, literal maps compiled from the lexicon), so texts
 never leave the JVM and no Python worker is involved.  Rows sharing a
-``post_id`` are copies and count once.
+``post_id`` are copies and count once; jobs with small results compute them
+first, so that copies are dropped without exchanging the texts.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def blank_reason(text: Column) -> Column:
 
 def reject_blank_text(posts: DataFrame) -> DataFrame:
     """(post_id, rejected, reason) for every distinct post; reason 'null' or 'blank'."""
-    p = distinct_posts(posts).withColumn("reason", blank_reason(F.col("text")))
+    p = distinct_posts(posts.select("post_id", blank_reason(F.col("text")).alias("reason")))
     return p.select("post_id", F.col("reason").isNotNull().alias("rejected"), "reason")
 
 
@@ -111,7 +112,7 @@ def repair_corpus(posts: DataFrame, lex: Lexicon) -> DataFrame:
 
 def extract_emoji(posts: DataFrame) -> DataFrame:
     """(post_id, emoji_list, n_emoji) for every distinct post; NULL text gives NULLs."""
-    p = distinct_posts(posts).withColumn("emoji_list", T.emoji_list("text"))
+    p = distinct_posts(posts.select("post_id", T.emoji_list("text").alias("emoji_list")))
     return p.select("post_id", "emoji_list", _null_size(F.col("emoji_list")).alias("n_emoji"))
 
 
@@ -298,10 +299,9 @@ def polarity_label(pol: Column) -> Column:
 
 def score_sentiment(posts: DataFrame, lex: Lexicon) -> DataFrame:
     """(post_id, compound, polarity, final_sentiment) for every distinct post."""
-    p = distinct_posts(posts).withColumn("_words", T.words("text"))
-    p = with_sentiment(p, "_words", lex, "sc")
-    p = p.withColumn("polarity", polarity(F.col("sc.compound")))
-    return p.select("post_id", F.col("sc.compound").alias("compound"), "polarity",
+    p = with_sentiment(posts.select("post_id", T.words("text").alias("_words")), "_words", lex, "sc")
+    p = distinct_posts(p.select("post_id", "sc.compound")).withColumn("polarity", polarity(F.col("compound")))
+    return p.select("post_id", "compound", "polarity",
                     polarity_label(F.col("polarity")).alias("final_sentiment"))
 
 
@@ -310,7 +310,7 @@ KEYWORD_LABELS = ("😊 Positive", "😔 Negative", "😐 Neutral")
 
 def keyword_sentiment(posts: DataFrame) -> DataFrame:
     """(post_id, score, label): positive minus negative keywords present."""
-    p = distinct_posts(posts).withColumn("score", T.keyword_score("text").cast("int"))
+    p = distinct_posts(posts.select("post_id", T.keyword_score("text").cast("int").alias("score")))
     label = (F.when(F.col("score") > 0, F.lit(KEYWORD_LABELS[0]))
              .when(F.col("score") < 0, F.lit(KEYWORD_LABELS[1])).otherwise(F.lit(KEYWORD_LABELS[2])))
     return p.select("post_id", "score", label.alias("label"))
@@ -318,7 +318,7 @@ def keyword_sentiment(posts: DataFrame) -> DataFrame:
 
 def flag_crisis_text(posts: DataFrame) -> DataFrame:
     """(post_id, flagged, first_phrase) for every distinct post."""
-    p = distinct_posts(posts).withColumn("first_phrase", T.crisis_first_phrase("text"))
+    p = distinct_posts(posts.select("post_id", T.crisis_first_phrase("text").alias("first_phrase")))
     return p.select("post_id", F.col("first_phrase").isNotNull().alias("flagged"), "first_phrase")
 
 

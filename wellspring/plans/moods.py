@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import moods as M
-from ..session import run_dir
+from ..session import run_dir, shared_dir
 from ..sources.files import latest_version, new_version
 from ..sources.sinks import write_table
 from ..sources.tables import MOOD_TABLE_SCHEMA, read_table
@@ -21,10 +21,10 @@ def _staff(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "staff")
 
 
-def load_mood_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_mood_entries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the raw entries, write the mood table partitioned by mood_date and
     the invalid rows to a quarantine table; return the mood table."""
-    out = run_dir(spark, "load_mood_entries")
+    out = out_dir or run_dir(spark, "load_mood_entries")
     typed = M.load_mood_entries(_entries(spark, base_dir))
     table = os.path.join(out, "mood_table")
     write_table(typed, table, partition_by="mood_date", cluster_by=["user_id", "id"])
@@ -148,8 +148,9 @@ EXPORT_SCHEMA = (
     "rn INT, mood_date DATE, sentiment STRING, emotion STRING, compound_score DOUBLE, "
     "confidence DOUBLE, journal_text STRING, source STRING, created_at TIMESTAMP_NTZ, "
     "emotion_scores STRING, user_id BIGINT")
-# RFC 4180 quoting (doubled quotes), text with line breaks, microsecond times.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+# RFC 4180 quoting (doubled quotes), text with line breaks, microsecond times;
+# \N stands for NULL, so that empty text stays empty text.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -160,11 +161,12 @@ def export_mood_history(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write every user's newest ``limit`` entries as CSV with a header row,
     one folder per user (user_id=<id>), and return the exported rows.
 
-    Each run writes a new version folder under ``out_dir``; a rerun replaces
+    Each run writes a new version folder under ``out_dir``, by default one
+    fixed folder on the session's shared storage; a rerun replaces
     the earlier output for readers, who take the newest complete version
     (``read_mood_history_export``).  Nothing is deleted, so a failed rerun
     never destroys the previous export."""
-    root = out_dir or os.path.join(run_dir(spark, "export_mood_history"), "export")
+    root = out_dir or os.path.join(shared_dir(spark), "mood_history_export")
     target = new_version(root)
     rows = M.export_rows(_entries(spark, base_dir), limit)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
