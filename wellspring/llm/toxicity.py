@@ -15,7 +15,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,21 @@ SAMPLE_DOCS = 200_000
 PIECES = 20_000
 
 
+class WordWeights(dict):
+    """Weights of words, worked out when first asked for; starts anew when it gets large."""
+
+    def __init__(self, pieces: dict[str, float], drift: float) -> None:
+        super().__init__()
+        self.pieces, self.drift = pieces, drift
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > 500_000:
+            self.clear()
+        known = self.pieces
+        found = self[word] = max((known[p] for p in pieces_of(word) if p in known), default=-self.drift)
+        return found
+
+
 @dataclass
 class Model:
     """Log-odds of word pieces and the fitted law of the best passage's score."""
@@ -39,15 +55,10 @@ class Model:
     weights: dict[str, float]
     law: tuple[float, float, float] = (-4.0, 1.0, 0.0)
     drift: float = 0.25
-    _known: dict = field(default_factory=dict, repr=False)
-
-    def weight(self, word: str) -> float:
-        """Log-odds of a word: the highest of its weighted pieces, else the drift."""
-        if len(self._known) > 500_000:
-            self._known.clear()
-        found = self._known[word] = max((self.weights[p] for p in pieces_of(word) if p in self.weights),
-                                        default=-self.drift)
-        return found
+
+    def __post_init__(self) -> None:
+        #: Log-odds of a word: the highest of its weighted pieces, else the drift.
+        self.word_weights = WordWeights(self.weights, self.drift)
 
     def segments(self, text: str | None) -> tuple[list[tuple[int, int, float]], int]:
         """All maximal-scoring passages (first word, end, score), and the number of words.
@@ -55,8 +66,7 @@ class Model:
         A word speaks once: its repetitions count as neutral.
         """
         words = WORD.findall((text or "").lower())
-        known, weight = self._known.get, self.weight
-        scores = np.array([known(w) or weight(w) for w in words])
+        scores = np.fromiter(map(self.word_weights.__getitem__, words), float, len(words))
         heard = set()
         for at in np.flatnonzero(scores > 0).tolist():
             if words[at] in heard:
@@ -70,9 +80,10 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, level + slope * rise + length * math.log1p(n_words)))))
 
 
-def pieces_of(word: str) -> list[str]:
+@lru_cache(1 << 18)
+def pieces_of(word: str) -> tuple[str, ...]:
     """The whole word, marked by a final $, and its beginnings."""
-    return [word + "$", *(word[:n] for n in STEMS if len(word) >= n)]
+    return word + "$", *(word[:n] for n in STEMS if len(word) >= n)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -137,7 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, piec
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if doc_id in chosen:
                     words = set(WORD.findall((text.as_py() or "").lower()))
-                    seen[chosen[doc_id] == 1].update({p for w in words for p in pieces_of(w)})
+                    seen[chosen[doc_id] == 1].update(set().union(*map(pieces_of, words)))
         for side in (0, 1):
             names = list(seen[side])
             for at in range(0, len(names), 50_000):
