@@ -48,15 +48,19 @@ def _phrase_sql(col: str) -> str:
                                    for p in CRISIS_PHRASES) + ")"
 
 
-CRISIS_FOLLOWUP_QUEUE_SQL = f"""
-WITH p AS (SELECT * FROM journal_posts QUALIFY row_number() OVER (PARTITION BY post_id) = 1),
+#: Distinct flagged items ``f``, to follow a WITH.
+FLAGGED_ITEMS_SQL = f"""
+     p AS (SELECT * FROM journal_posts QUALIFY row_number() OVER (PARTITION BY post_id) = 1),
      c AS (SELECT * FROM chat_messages WHERE role = 'user'
            QUALIFY row_number() OVER (PARTITION BY conv_id, turn) = 1),
      i AS (SELECT 'post:' || post_id AS item_id, user_id, posted_at AS at, {_phrase_sql('text')} AS first_phrase
            FROM p
            UNION ALL
            SELECT 'chat:' || conv_id || ':' || turn, user_id, sent_at, {_phrase_sql('text')} FROM c),
-     f AS (SELECT * FROM i WHERE first_phrase IS NOT NULL)
+     f AS (SELECT * FROM i WHERE first_phrase IS NOT NULL)"""
+
+CRISIS_FOLLOWUP_QUEUE_SQL = f"""
+WITH {FLAGGED_ITEMS_SQL}
 SELECT f.item_id, f.user_id, s.username, s.email, f.at, f.first_phrase,
        row_number() OVER (PARTITION BY f.user_id ORDER BY f.at, f.item_id) - 1 AS earlier_flags
 FROM f LEFT JOIN staff s ON s.id = f.user_id

@@ -246,3 +246,41 @@ WITH s AS ({SCORE_AND_STORE_CHECKINS_SQL}),
      c AS (SELECT week_start, category, count(*) AS n FROM e GROUP BY ALL)
 SELECT week_start, category, n, n / sum(n) OVER (PARTITION BY week_start) AS share FROM c
 """
+
+
+def scored_checkin_history(stored: DataFrame) -> DataFrame:
+    """Every user's scored check-ins in the questionnaire table, numbered from
+    the newest.  Numbers are given day by day and moved on by what later days
+    hold, so a user with a long history isn't sorted in one place."""
+    day = F.to_date("submitted_at").alias("day")
+    scored = stored.where("error IS NULL").select("*", day)
+    later_days = Window.partitionBy("user_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = (scored.groupBy("user_id", "day").agg(F.count("*").alias("n"))
+             .select("user_id", "day", F.coalesce(F.sum("n").over(later_days), F.lit(0)).alias("later")))
+    newest = Window.partitionBy("user_id", "day").orderBy(F.col("submitted_at").desc(), F.col("response_id").desc())
+    return (scored.withColumn("place", F.row_number().over(newest)).join(later, ["user_id", "day"])
+            .select("user_id", (F.col("later") + F.col("place")).cast("int").alias("rn"), "response_id", "submitted_at",
+                    "answers", "total_score", "max_score", "category", "wants_to_talk"))
+
+
+def scored_team_checkin_feed(stored: DataFrame, staff: DataFrame,
+                             since_local: str = "2025-12-01 12:00:00") -> DataFrame:
+    """Employees' scored check-ins in the questionnaire table at or after
+    ``since_local`` (local time), with names."""
+    recent = stored.where((F.col("submitted_at") >= F.lit(since_local).cast("timestamp_ntz")) & F.col("error").isNull())
+    return (recent.join(employee_names(staff), "user_id")
+            .select("response_id", "user_id", "username", "email", "submitted_at", "answers", "total_score",
+                    "max_score", "category", "wants_to_talk"))
+
+
+SCORED_CHECKIN_HISTORY_SQL = f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY submitted_at DESC, response_id DESC) AS INTEGER) AS rn,
+       response_id, submitted_at, answers, total_score, max_score, category, wants_to_talk
+FROM ({SCORE_AND_STORE_CHECKINS_SQL}) WHERE error IS NULL
+"""
+
+SCORED_TEAM_CHECKIN_FEED_SQL = f"""
+SELECT response_id, user_id, username, email, submitted_at, answers, total_score, max_score, category, wants_to_talk
+FROM ({SCORE_AND_STORE_CHECKINS_SQL}) JOIN {_EMP} USING (user_id)
+WHERE error IS NULL AND submitted_at >= TIMESTAMP '2025-12-01 12:00:00'
+"""

@@ -654,3 +654,32 @@ SELECT week_start, CAST(employees AS BIGINT) AS employees, CAST(at_risk AS BIGIN
        at_risk / employees AS at_risk_share
 FROM s
 """
+
+
+def mood_label_agreement(entries: DataFrame) -> DataFrame:
+    """How often a day's newest mood read from text goes with each mood the
+    user picked that day: days per pair and their share of the picked mood's.
+
+    Copies can't change which entry is newest, so they need no dropping."""
+    source = F.coalesce("source", F.lit("manual"))
+    picked = (source == "manual") & F.col("emotion").isNull()
+    newest = F.struct("created_at", "id")
+    days = (entries.select("*", canonical_mood("sentiment").alias("mood")).where(F.col("mood").isNotNull())
+            .groupBy("user_id", "mood_date")
+            .agg(F.max_by(F.when(picked, F.col("mood")), F.when(picked, newest)).alias("picked_mood"),
+                 F.max_by(F.when(source == "nlp", F.col("mood")), F.when(source == "nlp", newest)).alias("text_mood")))
+    pairs = (days.where("picked_mood IS NOT NULL AND text_mood IS NOT NULL")
+             .groupBy("picked_mood", "text_mood").agg(F.count("*").alias("days")))
+    return pairs.withColumn("share", F.col("days") / F.sum("days").over(Window.partitionBy("picked_mood")))
+
+
+MOOD_LABEL_AGREEMENT_SQL = f"""
+WITH e AS (SELECT *, {_MOOD} AS mood FROM {_E}),
+     p AS (SELECT * FROM e WHERE mood IS NOT NULL AND emotion IS NULL AND coalesce(source, 'manual') = 'manual'
+           QUALIFY row_number() OVER (PARTITION BY user_id, mood_date ORDER BY created_at DESC, id DESC) = 1),
+     t AS (SELECT * FROM e WHERE mood IS NOT NULL AND source = 'nlp'
+           QUALIFY row_number() OVER (PARTITION BY user_id, mood_date ORDER BY created_at DESC, id DESC) = 1),
+     c AS (SELECT p.mood AS picked_mood, t.mood AS text_mood, count(*) AS days
+           FROM p JOIN t USING (user_id, mood_date) GROUP BY ALL)
+SELECT *, days / sum(days) OVER (PARTITION BY picked_mood) AS share FROM c
+"""

@@ -68,3 +68,14 @@ def score_and_store_checkins(spark: SparkSession, base_dir: str,
     return (spark.read.schema(QUESTIONNAIRE_SCHEMA).parquet(table)
             .select("response_id", "user_id", "submitted_at", "answers", "total_score",
                     "max_score", "category", "wants_to_talk", "error"))
+
+
+def scored_checkin_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and store the check-ins, then report every user's scored history."""
+    return C.scored_checkin_history(score_and_store_checkins(spark, base_dir))
+
+
+def scored_team_checkin_feed(spark: SparkSession, base_dir: str,
+                             since_local: str = "2025-12-01 12:00:00") -> DataFrame:
+    """Score and store the check-ins, then report employees' scored ones since ``since_local``."""
+    return C.scored_team_checkin_feed(score_and_store_checkins(spark, base_dir), _staff(spark, base_dir), since_local)

@@ -182,3 +182,8 @@ def read_mood_history_export(spark: SparkSession, out_dir: str) -> DataFrame:
         raise FileNotFoundError(f"no complete export under {out_dir}")
     return (spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(latest)
             .select(*EXPORT_COLUMNS))
+
+
+def mood_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moods read from texts against those picked on the same day."""
+    return M.mood_label_agreement(_entries(spark, base_dir))

@@ -14,14 +14,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions import text as T
 from ..functions.moods import NEGATIVE_MOODS, canonical_mood, employees
 from ..functions.timefn import wall_micros
-from ..sources.files import committed
-from .common import DEFAULT_DEDUP_DELAY, checkpoint, read_stream, remembered, run_to_end
+from .common import (DEFAULT_DEDUP_DELAY, checkpoint, read_batches, read_stream, remembered, run_to_end,
+                     write_batch_once)
 
 # --------------------------------------------------------------------------
 # Per-day mood counts
 # --------------------------------------------------------------------------
 
-COUNTS_SCHEMA = "mood_date DATE, mood STRING, n BIGINT, batch_id BIGINT"
+COUNTS_SCHEMA = "mood_date DATE, mood STRING, n BIGINT"
 
 
 def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
@@ -40,9 +40,7 @@ def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
     changes = os.path.join(out_dir, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(changes, f"batch_id={batch_id}")
-        if not committed(spark, target):
-            batch.write.mode("append").parquet(target)
+        write_batch_once(batch, changes, batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint(out_dir)))
@@ -51,7 +49,7 @@ def stream_daily_mood_counts(spark: SparkSession, source_dir: str, out_dir: str,
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-day mood counts: the newest row of each (day, mood)."""
-    c = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(out_dir, "changes"))
+    c = read_batches(spark, os.path.join(out_dir, "changes"), COUNTS_SCHEMA)
     latest = c.groupBy("mood_date", "mood").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.select("mood_date", "mood", "n")
 
@@ -102,7 +100,7 @@ def _risk_update(streak: int):
 
 
 RISK_CHANGES_SCHEMA = ("user_id BIGINT, at_risk BOOLEAN, last_micros BIGINT, "
-                       "last_sentiment STRING, flag_changed BOOLEAN, batch_id BIGINT")
+                       "last_sentiment STRING, flag_changed BOOLEAN")
 
 
 def stream_risk_monitor(spark: SparkSession, source_dir: str, staff: DataFrame, out_dir: str,
@@ -127,9 +125,7 @@ def stream_risk_monitor(spark: SparkSession, source_dir: str, staff: DataFrame,
         GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(changes, f"batch_id={batch_id}")
-        if not committed(spark, target):
-            batch.write.mode("append").parquet(target)
+        write_batch_once(batch, changes, batch_id)
 
     run_to_end(flagged.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint(out_dir)))
@@ -138,7 +134,7 @@ def stream_risk_monitor(spark: SparkSession, source_dir: str, staff: DataFrame,
 
 def read_risk_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every change the risk monitor has written, with its micro-batch id."""
-    return spark.read.schema(RISK_CHANGES_SCHEMA).parquet(os.path.join(out_dir, "changes"))
+    return read_batches(spark, os.path.join(out_dir, "changes"), RISK_CHANGES_SCHEMA)
 
 
 def read_risk_state(spark: SparkSession, out_dir: str) -> DataFrame:
