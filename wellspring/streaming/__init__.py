@@ -1,15 +1,10 @@
 """Structured Streaming jobs: mood and journal ingest, daily counts, the risk
 monitor and crisis alerts.
 
-Sources are folders that raw Parquet files land in, read in arrival order
-(a file source reads new files by modification time).  Re-delivered copies
-are equal rows, so they share their arrival time; each job drops them with a
-watermark on arrival time, which bounds the de-duplication state instead of
-remembering every id forever.  The cost of that bound: a file whose rows
-arrived more than the de-duplication delay (a day by default) before rows
-already read counts as late and is dropped, so files must land in arrival
-order, as a landing folder fed by the service does.  Lateness of the entries
-themselves (created_at far before arrival) never drops anything.  Every job
+Sources are folders that raw Parquet files land in.  Re-delivered copies are
+dropped by id in whatever order files arrive; the ids are kept in state on
+disk.  Where files are sure to land in time, a de-duplication delay bounds that
+state, and rows that arrive later than it are then dropped.  Every job
 checkpoints to a folder under the output folder and can be stopped and
 restarted at any point.
 """
