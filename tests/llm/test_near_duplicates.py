@@ -57,6 +57,13 @@ def test_one_of_each_group_stays(table):
     assert near_duplicates(table([])).count() == 0
 
 
+def test_repeated_and_missing_ids(table):
+    a, b, c, d = (prose(seed, 100) for seed in (20, 21, 22, 23))
+    rows = [(1, a), (5, a + " more"), (5, b), (7, c), (7, c), (None, d), (None, d), (None, d + " more"), (None, c + " more"), (8, ""), (8, "")]
+    kept = [(r.doc_id, r.text[:100]) for r in drop_near_duplicates(table(rows).repartition(3)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a[:100]), (5, b[:100]), (7, c[:100]), (None, d[:100]), (8, ""), (8, "")], key=str)
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     for share in (0.7, 0.8, 0.95):

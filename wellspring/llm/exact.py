@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm.tables import load, settle, without
+from wellspring.llm.tables import load, one_of_each, row_key, settle
 
 FAN_IN = 16
 
@@ -83,5 +83,9 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of equal texts, with all its columns."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    """One row of each group of equal texts, with all its columns.
+
+    It is one with the smallest id, or without an id if none has one.
+    """
+    found = exact_duplicates(docs.select(row_key().alias("key"), "text"), id_col="key")
+    return one_of_each(docs, found.where("group_size > 1").select(F.col("doc_id").alias("key"), "kept"))

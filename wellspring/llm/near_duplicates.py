@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.components import relabel
-from wellspring.llm.tables import load, settle, without
+from wellspring.llm.tables import load, one_of_each, settle
 from wellspring.llm.words import is_in, mix, shingles, split_words
 
 #: A pair of similarity 0.8 shares no band once in about 1.6 million cases.
@@ -203,24 +203,19 @@ def _missing_links(members: DataFrame, labels: DataFrame, sketches: DataFrame, s
     return pairs.groupBy("area", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of similar texts: ``doc_id, n_shingles, component_id, kept``, one row per document row.
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, n_shingles, first``: every row's key and the first key of its group.
 
-    A text's set holds its distinct shingles of ``width`` words, A-Z in lower
-    case; a shorter text is one shingle.  Texts are linked when their sets
-    share ``percent`` (80 or more) of their union, and ``component_id`` is the
-    smallest id that links lead to.  Null, empty and blank texts have no
-    shingles and stay alone.  Rows without an id take part; a group of none but
-    such has a null component.  ``kept`` marks rows with the component's id.
-    Other columns are ignored.
+    ``first`` is null for texts without shingles.
     """
     if not 80 <= percent <= 100:
         raise ValueError("the bands are built for similarities from 80 percent on")
     least = percent / 100 - SLACK
-    documents = settle(sketch_documents(docs, width), "sketches")
+    documents = settle(sketch_documents(docs, width)
+                       .withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+                       .drop("doc_id", "text_key"), "sketches")
     nodes = settle(documents.where("n_shingles > 0").groupBy("set_hash")
-                   .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("one"),
-                        F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+                   .agg(F.min("key").alias("one"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
     keys = nodes.select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
@@ -237,20 +232,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .where(differing <= most_differing).select("a", "b"))
     labels = relabel(labels, _confirmed(stars, sets, percent))
     labels = relabel(labels, _missing_links(members, labels, sketches, sets, least, percent))
-    named = nodes.select("set_hash", "node", "first_id").join(labels, "node")
-    smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = (nodes.select("set_hash", "node", "first_id").join(labels, "node", "left").join(smallest, "label", "left")
-              .select("set_hash", F.when(F.col("label").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("found"),
-                      F.lit(True).alias("grouped")))
-    component = F.when(F.col("grouped"), F.col("found")).otherwise(F.col("doc_id"))
-    return (documents.select("doc_id", "n_shingles", "set_hash").join(groups, "set_hash", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+    named = nodes.select("set_hash", "node", "one").join(labels, "node", "left")
+    smallest = named.where("label IS NOT NULL").groupBy("label").agg(F.min("one").alias("smallest"))
+    groups = named.join(smallest, "label", "left").select("set_hash", F.coalesce("smallest", "one").alias("first"))
+    return documents.select("key", "n_shingles", "set_hash").join(groups, "set_hash", "left").drop("set_hash")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of similar texts: ``doc_id, n_shingles, component_id, kept``, one row per document row.
+
+    A text's set holds its distinct shingles of ``width`` words, A-Z in lower
+    case; a shorter text is one shingle.  Texts are linked when their sets
+    share ``percent`` (80 or more) of their union, and ``component_id`` is the
+    smallest id that links lead to.  Null, empty and blank texts have no
+    shingles and stay alone.  Rows without an id take part; a group of none but
+    such has a null component.  ``kept`` marks rows with the component's id.
+    Other columns are ignored.
+    """
+    component = F.when(F.col("first").isNull(), F.col("key.doc_id")).otherwise(F.col("first.doc_id"))
+    return _grouped(docs, width, percent).select(
+        "key.doc_id", "n_shingles", component.alias("component_id"), F.col("key.doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of similar texts, with all its columns."""
-    return without(docs, near_duplicates(docs, width, percent).where("NOT kept"))
+    """One row of each group of similar texts, with all its columns; texts without shingles stay."""
+    found = _grouped(docs, width, percent).where("first IS NOT NULL")
+    return one_of_each(docs, found.select("key", (F.col("key") == F.col("first")).alias("kept")))
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

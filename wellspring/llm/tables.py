@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.session import run_dir
@@ -39,7 +39,21 @@ def parts_for(amount: int, per_part: int) -> int:
     return max(1, -(-amount // per_part))
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't in ``dropped``; rows without an id stay."""
-    ids = settle(dropped.select("doc_id").distinct(), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def row_key() -> Column:
+    """Tells document rows apart by id and text, and sorts them by id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"))
+
+
+def one_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``found`` (``key, kept``) doesn't keep.
+
+    Keys are those of ``row_key``.  Rows that share a kept one have the same id
+    and text, and one of them stays.  Rows that ``found`` doesn't name stay.
+    """
+    marks = settle(found.groupBy("key.doc_id", "key.text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+                   .where("NOT kept OR n > 1").toDF("marked_id", "marked_key", "stays", "n_rows"), "dropped")
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("text") == F.col("marked_key"))
+    others, repeated = docs.join(marks, same, "left_anti"), marks.where("stays")
+    if repeated.isEmpty():
+        return others
+    return others.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
