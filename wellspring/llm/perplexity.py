@@ -1,9 +1,10 @@
 """Cross-entropy difference of documents under two n-gram models.
 
 The target model counts the words and word pairs of chosen documents, the
-background model those of all documents; both share one vocabulary and one
-smoothing.  A document's score is the mean difference of its words' losses:
-the lower, the more it reads like the target.
+background model those of all documents, scaled to the target's size.  So both
+share one vocabulary, one size and one smoothing, and a word that neither knows
+costs the same in both.  A document's score is the mean difference of its
+words' losses: the lower, the more it reads like the target.
 
 The counts grow with the corpus and stay spread over the cluster in blocks by
 hash.  Documents travel in groups, and a group asks each block once about its
@@ -91,7 +92,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     ids = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()
     # Both models measure their size in bytes, at one rate of bytes a word.
     size = texts.select("doc_id", F.octet_length("text").alias("n")).join(ids, "doc_id").agg(F.sum("n")).first()[0] or 0
-    raw_words, target_words = total / 7, size / 7
+    target_words, scale = size / 7, size / max(total, 1)
     ids = ids.withColumn("text_group", group_of(F.col("doc_id")))
 
     def counted(texts: pa.Table, targets: set) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,9 +134,9 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
             _, inverse, times = np.unique(mine, return_inverse=True, return_counts=True)
             place = np.searchsorted(keys, mine)
             found = []
-            for counts, total, included in ((every[1], target_words, is_target), (every[0], raw_words, True)):
-                n = counts[place] - times[inverse] * included
-                found.append(float(losses(n[:len(words)], n[:len(words) - 1], n[len(words):], total).mean()))
+            for counts, weight, included in ((every[1], 1.0, is_target), (every[0], scale, True)):
+                n = (counts[place] - times[inverse] * included) * weight
+                found.append(float(losses(n[:len(words)], n[:len(words) - 1], n[len(words):], target_words).mean()))
             rows.append((len(words), *found))
         n, near, far = zip(*rows) if rows else ((), (), ())
         return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(n, pa.int64()), "target_loss": pa.array(near, pa.float64()),
