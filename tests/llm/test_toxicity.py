@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from wellspring.llm.toxicity import find_toxic, fit, maximal_segments
+from wellspring.llm.toxicity import Model, find_toxic, fit, maximal_segments
 
 from .conftest import odd_rows, prose
 
@@ -41,6 +41,13 @@ def test_finds_toxic_texts_it_has_not_seen(table, spark):
     assert wrong <= 3
 
 
+def test_finds_every_passage_of_a_repeated_insult(table):
+    text = " ".join(["zogwit", *["calm"] * 50] * 3)  # an invented insult
+    once, often = find_toxic(table([(1, "zogwit" + " calm" * 152), (2, text)]), Model({"zogwit$": 5.0})).orderBy("doc_id").collect()
+    assert [(p.start, p.end, p.score) for p in often.passages] == [(0, 1, 5.0), (51, 52, 5.0), (102, 103, 5.0)]
+    assert often.n_words == once.n_words and often.score == once.score
+
+
 def test_odd_rows(table, spark):
     docs, labels = labelled(table, spark, 0)
     model = fit(docs, labels)

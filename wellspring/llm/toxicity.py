@@ -60,19 +60,24 @@ class Model:
         #: Log-odds of a word: the highest of its weighted pieces, else the drift.
         self.word_weights = WordWeights(self.weights, self.drift)
 
-    def segments(self, text: str | None) -> tuple[list[tuple[int, int, float]], int]:
-        """All maximal-scoring passages (first word, end, score), and the number of words.
+    def read(self, text: str | None) -> tuple[list[tuple[int, int, float]], float, int]:
+        """All maximal-scoring passages (first word, end, score), their joint evidence, and the number of words.
 
-        A word speaks once: its repetitions count as neutral.
+        Every passage counts all its words.  In the evidence for the whole text
+        a word speaks once: its repetitions count as neutral.
         """
         words = WORD.findall((text or "").lower())
         scores = np.fromiter(map(self.word_weights.__getitem__, words), float, len(words))
-        heard = set()
+        passages = fresh = maximal_segments(scores)
+        heard, repeated = set(), []
         for at in np.flatnonzero(scores > 0).tolist():
             if words[at] in heard:
-                scores[at] = -self.drift
+                repeated.append(at)
             heard.add(words[at])
-        return maximal_segments(scores), len(words)
+        if repeated:
+            scores[repeated] = -self.drift
+            fresh = maximal_segments(scores)
+        return passages, total_rise(fresh), len(words)
 
     def score(self, rise: float, n_words: int) -> float:
         """How likely a text of this length and best passages is toxic."""
@@ -202,8 +207,8 @@ def _fit_law(texts: DataFrame, model: Model, marks) -> tuple[float, float, float
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if doc_id in marks.value:
-                    segments, n = shared.value.segments(text.as_py())
-                    seen[round(total_rise(segments) * 4), round(math.log1p(n) * 2), marks.value[doc_id]] += 1
+                    _, rise, n = shared.value.read(text.as_py())
+                    seen[round(rise * 4), round(math.log1p(n) * 2), marks.value[doc_id]] += 1
         keys = list(zip(*seen)) or [[]] * 3
         yield pa.RecordBatch.from_arrays([pa.array(k, pa.int64()) for k in (*keys, list(seen.values()))],
                                          ["rise", "length", "toxic", "n"])
@@ -235,8 +240,8 @@ def find_toxic(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
         for batch in batches:
             scores, lengths, passages = [], [], []
             for text in batch.column(1):
-                segments, n = model.segments(text.as_py())
-                scores.append(model.score(total_rise(segments), n))
+                segments, rise, n = model.read(text.as_py())
+                scores.append(model.score(rise, n))
                 lengths.append(n)
                 passages.append([dict(zip(("start", "end", "score"), s)) for s in segments])
             yield pa.RecordBatch.from_arrays(
@@ -267,7 +272,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFra
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (shared.value.segments(t.as_py()) for t in batch.column(at))
-            yield batch.filter(pa.array([shared.value.score(total_rise(s), n) < threshold for s, n in found], pa.bool_()))
+            found = (shared.value.read(t.as_py()) for t in batch.column(at))
+            yield batch.filter(pa.array([shared.value.score(rise, n) < threshold for _, rise, n in found], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
