@@ -44,3 +44,21 @@ def test_learns_what_introduces_an_address(table):
     found = {r.doc_id: [tuple(s) for s in r.more] for r in find_personal_data(table(rows)).collect() if r.more}
     start = rows[20][1].index("user30")
     assert found == {30: [("email", start, start + len("user30[at]mail.example.com7"))]}
+
+
+def test_learns_over_long_chains_and_long_words(table):
+    # Each introduction is learned from what the one before it introduces.
+    def texts(intro, names):
+        return [f"{prose(1, 9)} {intro} {name} now" for name in names]
+    odd = [[f"user{link}x{i}[at]mail.example" for i in range(5)] for link in range(6)]
+    long = "w" * 70
+    found = texts(f"first {long}", [f"user{i}@mail.example.com" for i in range(25)] + odd[0])
+    for link in range(1, 6):
+        found += texts(f"link{'abcdef'[link]}     {' ' * 60}to", odd[link - 1] + odd[link][:1])
+        found += texts(f"more{'abcdef'[link]} to", odd[link - 1] + odd[link][1:2])
+        found += texts(f"also{'abcdef'[link]} to", odd[link - 1] + odd[link][2:3])
+        found += texts(f"then{'abcdef'[link]} to", odd[link - 1] + odd[link][3:4])
+        found += texts(f"last{'abcdef'[link]} to", odd[link - 1] + odd[link][4:])
+    rows = list(enumerate(found))
+    more = {r.doc_id for r in find_personal_data(table(rows)).collect() if r.more}
+    assert more == {i for i, text in rows if "[at]" in text}

@@ -5,7 +5,7 @@ What they find are seeds: the two words before a seed are a pattern, and a
 pattern that nearly always introduces one kind of identifier also introduces
 those whose form is unusual.  Patterns and the identifiers they introduce make
 a graph; each round scores the patterns by the identifiers known so far and
-adds what the confident ones introduce.
+adds what the confident ones introduce, until a round adds none.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 IDENTIFIER = r"(?<!\S)\S*[0-9@]\S*"
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
-LEAST_SEEDS, LEAST_SHARE, ROUNDS = 5, 0.8, 3
+#: The last two words of the text before an identifier, each word looked at from its start only.
+PATTERN = r"(?<!\S)(\S++\s++\S++)\s++$"
+
+LEAST_SEEDS, LEAST_SHARE = 5, 0.8
 
 
 def _digits(value: Column) -> Column:
@@ -49,8 +52,8 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches, leftmost first, with their places in code points and the text before them.
+def matches(text: Column, pattern: str, kind: str, context: bool = False) -> Column:
+    """All matches, leftmost first, with their places in code points and, with ``context``, the two words before them.
 
     The pieces between matches tell the places: every match starts where the
     pieces and matches before it end.
@@ -62,7 +65,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         begin = state["at"] + F.length(one["gap"])
         end = begin + F.length(one["value"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), one["value"].alias("value"),
-                        F.right(one["gap"], F.lit(60)).alias("before"))
+                        (F.regexp_extract(one["gap"], PATTERN, 1) if context else F.lit("")).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     whole = F.filter(found, lambda one: one["value"].isNotNull())
@@ -89,19 +92,21 @@ def learned_spans(texts: DataFrame) -> DataFrame:
     value = F.regexp_replace("word.value", r"[^\p{L}\p{N}]+$", "")
     seen = settle(word.where(~inside).select(
         "row_id", "word.start", value.alias("value"), F.try_element_at(begins, F.lit(1))["kind"].alias("seed"),
-        F.lower(F.regexp_extract("word.before", r"(\S+\s+\S+)\s+$", 1)).alias("pattern")).where("pattern != ''"), "identifiers")
+        F.lower("word.before").alias("pattern")).where("pattern != ''"), "identifiers")
     graph = seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
     known = graph.where("seed IS NOT NULL").groupBy("value").agg(F.max("seed").alias("kind"))
-    trusted = None
-    for _ in range(ROUNDS):
+    while True:
         kinds = graph.join(known, "value", "left").groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         best = (kinds.groupBy("pattern").agg(F.sum("n").alias("every"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("top"))
                 .where((F.col("top.n") >= LEAST_SEEDS) & (F.col("top.n") >= LEAST_SHARE * F.col("every"))))
         trusted = settle(best.select("pattern", F.col("top.kind").alias("kind")), "patterns")
         if trusted.isEmpty():
             break
-        found = graph.where("seed IS NULL").join(trusted, "pattern").select("value", "kind")
-        known = settle(known.unionByName(found).groupBy("value").agg(F.max("kind").alias("kind")), "known")
+        found = settle(graph.where("seed IS NULL").join(trusted, "pattern").join(known, "value", "left_anti")
+                       .groupBy("value").agg(F.max("kind").alias("kind")), "found")
+        if found.isEmpty():
+            break
+        known = settle(known.unionByName(found), "known")
     span = F.struct("kind", "start", (F.col("start") + F.length("value")).alias("end"))
     return (seen.where("seed IS NULL AND value != ''").join(trusted, "pattern")
             .groupBy("row_id").agg(F.collect_list(span).alias("more")))
@@ -117,7 +122,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = settle(docs.select(F.col("doc_id").cast("long"), base_spans(text).alias("base"),
-                               F.when(text.rlike("[0-9@]"), matches(text, IDENTIFIER, "word"))
+                               F.when(text.rlike("[0-9@]"), matches(text, IDENTIFIER, "word", context=True))
                                .otherwise(F.array().cast(SPAN)).alias("words"))
                    .withColumn("row_id", F.monotonically_increasing_id()), "personal")
     more = learned_spans(texts)
