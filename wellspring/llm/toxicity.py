@@ -4,9 +4,8 @@ Labelled documents give every word, and every beginning of a word, its log-odds
 of standing in toxic rather than clean texts, under a Dirichlet prior that
 follows its share among all of them.  A text is then a walk: words that speak
 for toxicity raise it, all others lower it a little, and its maximal rises are
-the toxic passages.  The chance of such a rise in a clean text follows an
-extreme-value law in the rise and the text's length, whose parameters are
-fitted to the labelled documents.
+the toxic passages.  How likely the text is toxic follows from their joint
+evidence and its length, by a logistic regression on the labelled documents.
 """
 
 from __future__ import annotations
@@ -50,7 +49,7 @@ class WordWeights(dict):
 
 @dataclass
 class Model:
-    """Log-odds of word pieces and the fitted law of the best passage's score."""
+    """Log-odds of word pieces, and the regression's level, slope and weight of length."""
 
     weights: dict[str, float]
     law: tuple[float, float, float] = (-4.0, 1.0, 0.0)
