@@ -111,10 +111,10 @@ def prove_records(records: DataFrame, group: str, key: str, leaf: str, *also: st
     root and gives no rows.
     """
     names = [f"value{n}" for n in range(len(also))]
-    leaves = records.select(
+    leaves = settle(records.select(
         F.when(F.col(group).isNull(), "").otherwise(F.concat(F.lit("="), F.col(group).cast("string"))).alias("tree"),
         F.col(leaf).alias("digest"), F.col(key).alias("key"),
-        F.struct(F.col(key).alias("key"), *[F.col(c).alias(n) for c, n in zip(also, names)]).alias("record"))
+        F.struct(F.col(key).alias("key"), *[F.col(c).alias(n) for c, n in zip(also, names)]).alias("record")), "manifest-records")
     levels = _stored_levels(settle(_numbered(leaves, "key", "digest").drop("key"), "manifest-leaves"))
     trees = levels[-1].select(F.lit("").alias("tree"), "digest", F.struct("tree").alias("record"), F.col("tree").alias("key"))
     top = _stored_levels(settle(_numbered(trees, "key").drop("key"), "manifest-groups"))
