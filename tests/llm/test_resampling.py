@@ -17,6 +17,13 @@ def test_top_matches_sorting(spark):
     assert top(drawn, 0).count() == 0
 
 
+def test_top_of_a_tight_cluster_between_outliers(spark):
+    values = [-1e12, -50.0, *(1 + n * 1e-9 for n in range(500)), 70.0, 1e12]
+    drawn = spark.createDataFrame(list(enumerate(values)), "doc_id long, draw double")
+    for size in (1, 3, 200, 502, 504):
+        assert sorted(r.draw for r in top(drawn, size).collect()) == sorted(values)[-size:]
+
+
 def test_sample_leans_towards_the_target(table, spark):
     good = [(i, prose(i, 60, 50)) for i in range(200)]
     junk = [(1000 + i, " ".join(["zz%%", "buy!!", f"n{i % 5}"] * 20)) for i in range(100)]

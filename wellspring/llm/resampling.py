@@ -89,7 +89,7 @@ def top(drawn: DataFrame, size: int) -> DataFrame:
         width = (high - low) / 256
         if width <= 0 or not low + width > low:
             break
-        slot = F.least(F.floor((F.col("draw") - low) / width), F.lit(255)).cast("int")
+        slot = F.floor(F.least(F.greatest((F.col("draw") - low) / width, F.lit(0.0)), F.lit(255.0))).cast("int")
         counts = dict(drawn.where(F.col("draw").between(low, high)).groupBy(slot).count().collect())
         place = 255
         while place > 0 and above + counts.get(place, 0) < size:
