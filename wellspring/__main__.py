@@ -14,13 +14,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import analysis, checkins, files, moods, roster, streams, text
+from .plans import analysis, checkins, engagement, files, moods, privacy, roster, streams, text
 
 
 def jobs() -> dict:
     """Every runnable job of (spark, base_dir), by name."""
     out = {}
-    for module in (moods, checkins, roster, files, text, analysis, streams):
+    for module in (moods, checkins, engagement, privacy, roster, files, text, analysis, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base_dir"]:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import checkins as C
+from ..operators import recommendations as A
 from ..session import run_dir
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -79,3 +80,12 @@ def scored_team_checkin_feed(spark: SparkSession, base_dir: str,
                              since_local: str = "2025-12-01 12:00:00") -> DataFrame:
     """Score and store the check-ins, then report employees' scored ones since ``since_local``."""
     return C.scored_team_checkin_feed(score_and_store_checkins(spark, base_dir), _staff(spark, base_dir), since_local)
+
+
+def recommend_support(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write how much each support helped with each main factor, and recommend
+    the best one to every user who wants personal advice."""
+    table = os.path.join(out_dir or run_dir(spark, "recommend_support"), "support_outcomes")
+    outcomes = A.support_outcomes(C.score_checkins(_responses(spark, base_dir)))
+    write_table(outcomes.coalesce(1), table)  # at most one row per factor and support
+    return A.recommend_support(_responses(spark, base_dir), spark.read.schema(outcomes.schema).parquet(table))

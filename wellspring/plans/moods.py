@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.lexicon import load_lexicon
+from ..operators import forecast as FC
 from ..operators import moods as M
+from ..operators import overview as O
 from ..session import run_dir, shared_dir
-from ..sources.files import latest_version, new_version
+from ..sources.files import exists, latest_version, new_version
 from ..sources.sinks import write_table
-from ..sources.tables import MOOD_TABLE_SCHEMA, read_table
+from ..sources.tables import MERGED_MOODS_SCHEMA, MOOD_TABLE_SCHEMA, read_table
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "mood_entries")
@@ -187,3 +190,29 @@ def read_mood_history_export(spark: SparkSession, out_dir: str) -> DataFrame:
 def mood_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moods read from texts against those picked on the same day."""
     return M.mood_label_agreement(_entries(spark, base_dir))
+
+
+def merge_moods(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Append the mood entries and usable journal posts that the mood table at
+    ``table`` lacks, and return the whole table.
+
+    The table is partitioned by mood_date.  A run that broke off is completed
+    by the next, which appends only what is missing."""
+    rows = spark.createDataFrame([], MERGED_MOODS_SCHEMA)
+    stored = spark.read.schema(MERGED_MOODS_SCHEMA).parquet(table) if exists(spark, table) else rows
+    new = O.unmerged(_entries(spark, base_dir), read_table(spark, base_dir, "journal_posts"), stored,
+                     load_lexicon(read_table(spark, base_dir, "lexicon")))
+    write_table(new, table, partition_by="mood_date", balance="rebalance")
+    return spark.read.schema(MERGED_MOODS_SCHEMA).parquet(table)
+
+
+def refresh_mood_overview(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Bring entries and posts into one mood table, by default a new one, and
+    report every employee's current state from it."""
+    table = table or os.path.join(run_dir(spark, "refresh_mood_overview"), "mood_table")
+    return O.mood_overview(merge_moods(spark, base_dir, table), _staff(spark, base_dir))
+
+
+def forecast_risk(spark: SparkSession, base_dir: str, as_of: str = "2025-12-01 00:00:00") -> DataFrame:
+    """How likely each employee is to become at risk within 30 days of ``as_of`` (local time)."""
+    return FC.forecast_risk(_entries(spark, base_dir), _staff(spark, base_dir), as_of)

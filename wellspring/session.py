@@ -17,10 +17,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "wellspring", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, local_memory: str = "4g") -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
     ``checkpoint_dir`` is used only when the session names no shared folder.
+    ``local_memory`` is the heap of a session with a local ``master``; the token
+    lists of a 5 MB uploaded file alone take over 2 GB.
 
     AQE stays on so that joins against the roster switch to broadcast when the
     roster is small at run time and skewed partitions are split.
@@ -28,6 +30,8 @@ def build_session(app_name: str = "wellspring", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", local_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

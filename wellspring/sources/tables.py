@@ -47,6 +47,9 @@ MOOD_TABLE_SCHEMA = (
     "created_at TIMESTAMP_NTZ, emotion_scores MAP<STRING, DOUBLE>, valid BOOLEAN, "
     "mood_date DATE")
 
+# The mood table that journal posts are merged into: their entries name the post.
+MERGED_MOODS_SCHEMA = MOOD_TABLE_SCHEMA.replace("mood_date DATE", "post_id BIGINT, mood_date DATE")
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``."""
