@@ -13,6 +13,7 @@ from ..operators import chat as CH
 from ..operators import emotions as E
 from ..operators import language as L
 from ..operators import text as X
+from ..operators import themes as TH
 from ..session import run_dir
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -154,3 +155,11 @@ def crisis_followup_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged posts and chat turns with names and earlier flags, for follow-up."""
     return AL.crisis_followup_queue(_posts(spark, base_dir), read_table(spark, base_dir, "chat_messages"),
                                     read_table(spark, base_dir, "staff"))
+
+
+def journal_themes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per theme of the journal posts, its typical words, posts and authors;
+    which post has which theme is written to a table."""
+    assigned, report = TH.journal_themes(_posts(spark, base_dir))
+    write_table(assigned, os.path.join(out_dir or run_dir(spark, "journal_themes"), "post_themes"))
+    return report
