@@ -95,15 +95,15 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     target_words, scale = size / 7, size / max(total, 1)
     ids = ids.withColumn("text_group", group_of(F.col("doc_id")))
 
-    def counted(texts: pa.Table, targets: set) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's keys and whether it is a target; the group's keys and both counts."""
+    def read(texts: pa.Table, targets: set) -> tuple[list, np.ndarray]:
+        """Each text's keys and whether it is a target; all their keys."""
         own = [(*grams(t.as_py()), i in targets) for i, t in zip(texts["doc_id"].to_pylist(), texts["text"])]
-        keys = np.concatenate([np.empty(0, np.uint64), *(k for w, p, _ in own for k in (w, p))])
-        marks = np.concatenate([np.empty(0, bool), *(np.full(len(w) + len(p), t) for w, p, t in own)])
-        return own, *_sums(keys, np.ones(len(keys), np.uint32), marks)
+        return own, np.concatenate([np.empty(0, np.uint64), *(k for w, p, _ in own for k in (w, p))])
 
     def ask(texts: pa.Table, targets: pa.Table) -> pa.Table:
-        _, keys, raw, chosen = counted(texts, set(targets["doc_id"].to_pylist()))
+        own, every = read(texts, set(targets["doc_id"].to_pylist()))
+        marks = np.concatenate([np.empty(0, bool), *(np.full(len(w) + len(p), t) for w, p, t in own)])
+        keys, raw, chosen = _sums(every, np.ones(len(every), np.uint32), marks)
         parts = list(by_block(keys, blocks)) if texts.num_rows else []
         group = texts["text_group"][0].as_py() if parts else 0
         return pa.table({"block": pa.array([b for b, _ in parts], pa.int32()), "text_group": pa.array([group] * len(parts), pa.int64()),
@@ -121,7 +121,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
                          "chosen": pa.array([packed(sums[1][p]) for p in places], pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        own, keys, *_ = counted(texts, {i for i in answers["doc_id"].to_pylist() if i is not None})
+        own, keys = read(texts, {i for i in answers["doc_id"].to_pylist() if i is not None})
+        keys = np.unique(keys)
         blocks = answers.filter(pa.compute.is_valid(answers["block"])).sort_by("block")
         every = [np.concatenate([np.empty(0, np.int64), *(unpacked(c) for c in blocks[name])])
                  for name in ("raw", "chosen")]
