@@ -31,6 +31,9 @@ STEMS = (3, 4, 5, 6)
 SAMPLE_DOCS = 200_000
 PIECES = 20_000
 
+#: Words that a task remembers, about 200 bytes each.
+REMEMBERED_WORDS = 60_000
+
 
 class WordWeights(dict):
     """Weights of words, worked out when first asked for; starts anew when it gets large."""
@@ -40,7 +43,7 @@ class WordWeights(dict):
         self.pieces, self.drift = pieces, drift
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         known = self.pieces
         found = self[word] = max((known[p] for p in pieces_of(word) if p in known), default=-self.drift)
@@ -84,7 +87,6 @@ class Model:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, level + slope * rise + length * math.log1p(n_words)))))
 
 
-@lru_cache(1 << 18)
 def pieces_of(word: str) -> tuple[str, ...]:
     """The whole word, marked by a final $, and its beginnings."""
     return word + "$", *(word[:n] for n in STEMS if len(word) >= n)
@@ -147,12 +149,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, piec
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, seen = shared.value, (Counter(), Counter())
+        chosen, seen, pieces_in = shared.value, (Counter(), Counter()), lru_cache(REMEMBERED_WORDS)(pieces_of)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if doc_id in chosen:
                     words = set(WORD.findall((text.as_py() or "").lower()))
-                    seen[chosen[doc_id] == 1].update(set().union(*map(pieces_of, words)))
+                    seen[chosen[doc_id] == 1].update(set().union(*map(pieces_in, words)))
         for side in (0, 1):
             names = list(seen[side])
             for at in range(0, len(names), 50_000):
