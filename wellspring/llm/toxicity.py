@@ -34,6 +34,9 @@ PIECES = 20_000
 #: Words that a task remembers, about 200 bytes each.
 REMEMBERED_WORDS = 60_000
 
+#: Counts and contexts that a task gathers before it passes them on.
+GATHERED = 100_000
+
 
 class WordWeights(dict):
     """Weights of words, worked out when first asked for; starts anew when it gets large."""
@@ -150,19 +153,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, piec
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen, seen, pieces_in = shared.value, (Counter(), Counter()), lru_cache(REMEMBERED_WORDS)(pieces_of)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for side, found in enumerate(seen):
+                number, none = pa.array(found.values(), pa.int64()), pa.array([0] * len(found), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), number if side else none, none if side else number],
+                                                 ["piece", "toxic", "clean"])
+                found.clear()
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if doc_id in chosen:
                     words = set(WORD.findall((text.as_py() or "").lower()))
                     seen[chosen[doc_id] == 1].update(set().union(*map(pieces_in, words)))
-        for side in (0, 1):
-            names = list(seen[side])
-            for at in range(0, len(names), 50_000):
-                part = names[at:at + 50_000]
-                number = pa.array([seen[side][p] for p in part], pa.int64())
-                none = pa.array([0] * len(part), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(part), number if side else none, none if side else number],
-                                                 ["piece", "toxic", "clean"])
+                    if sum(map(len, seen)) > GATHERED:
+                        yield from counted()
+        yield from counted()
 
     def chosen(counts: DataFrame, most: int) -> list:
         n_toxic, n_clean = F.col("toxic"), F.col("clean")
@@ -187,8 +193,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, piec
                     words = ["", *WORD.findall((text.as_py() or "").lower()), ""]
                     for before, word, after in zip(words, words[1:], words[2:]):
                         seen.update((p, f"{before} {after}") for p in pieces_of(word) if p in wanted)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*seen) if seen else [[]] * 2)],
-                                         ["piece", "context"])
+                    if len(seen) > GATHERED:
+                        yield gathered(seen)
+                        seen.clear()
+        yield gathered(seen)
+
+    def gathered(seen: set[tuple[str, str]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*seen) if seen else [[]] * 2)], ["piece", "context"])
 
     voices = (texts.mapInArrow(contexts, "piece string, context string").distinct()
               .groupBy("piece").agg(F.count("*").alias("voices")))
