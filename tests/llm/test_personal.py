@@ -62,3 +62,9 @@ def test_learns_over_long_chains_and_long_words(table):
     rows = list(enumerate(found))
     more = {r.doc_id for r in find_personal_data(table(rows)).collect() if r.more}
     assert more == {i for i, text in rows if "[at]" in text}
+
+
+def test_one_text_with_very_many_identifiers(table):
+    text = " ".join(f"mail to u{i}@h{i % 90}.org" for i in range(100_000))
+    found = find_personal_data(table([(1, text)])).first()
+    assert [tuple(s) for s in found.base] == expected(text)

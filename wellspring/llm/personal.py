@@ -10,9 +10,10 @@ adds what the confident ones introduce, until a round adds none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import load, settle
@@ -34,6 +35,9 @@ SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 #: The last two words of the text before an identifier, each word looked at from its start only.
 PATTERN = r"(?<!\S)(\S++\s++\S++)\s++$"
 
+#: Matches whose places are worked out together.
+BLOCK = 64
+
 LEAST_SEEDS, LEAST_SHARE = 5, 0.8
 
 
@@ -52,14 +56,19 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str, kind: str, context: bool = False) -> Column:
     """All matches, leftmost first, with their places in code points and, with ``context``, the two words before them.
 
     The pieces between matches tell the places: every match starts where the
-    pieces and matches before it end.
+    pieces and matches before it end.  Lengths are summed up in blocks of
+    matches first, so that no long array is built one match at a time.
     """
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def step(state: Column, one: Column) -> Column:
         begin = state["at"] + F.length(one["gap"])
@@ -68,8 +77,20 @@ def matches(text: Column, pattern: str, kind: str, context: bool = False) -> Col
                         (F.regexp_extract(one["gap"], PATTERN, 1) if context else F.lit("")).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def in_blocks(whole: Column) -> Column:
+        last = F.greatest(F.floor((F.size(whole) - 1) / BLOCK), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(whole, n * BLOCK + 1, BLOCK))
+
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda n, one: n + F.length(one["gap"]) + F.length(one["value"])))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("block"), starts.alias("at")), lambda one: F.aggregate(
+            F.coalesce(one["block"], F.slice(blocks[0], 1, 0)),
+            F.struct(one["at"].alias("at"), F.array().cast(SPAN).alias("spans")), step, lambda state: state["spans"])))
+
     whole = F.filter(found, lambda one: one["value"].isNotNull())
-    return F.aggregate(whole, start, step, lambda state: state["spans"])
+    return _with(_with(whole, in_blocks), placed)
 
 
 def base_spans(text: Column) -> Column:
@@ -81,18 +102,34 @@ def base_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
+def identifiers(texts: DataFrame) -> DataFrame:
+    """``row_id, start, value, before, seed``: identifier-like words and the kind of base span that begins in them.
+
+    Words that a base span from further left reaches into are left out.  Words
+    and spans of a text are read in one pass, in the order of their places.
+    """
+    span = [F.col(f"one.{name}").alias(name) for name in ("start", "end", "value", "before", "kind")]
+    words = texts.select("row_id", F.lit(0).alias("rank"), F.explode("words").alias("one")).select("row_id", "rank", *span)
+    base = texts.select("row_id", F.posexplode("base").alias("rank", "one")).select("row_id", (F.col("rank") + 1).alias("rank"), *span)
+    so_far = Window.partitionBy("row_id").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0)
+    is_word = F.col("rank") == 0
+    read = words.unionByName(base).select(
+        "*", F.last(F.when(is_word, F.struct("start", "end")), ignorenulls=True).over(so_far).alias("word"),
+        F.coalesce(F.max(F.when(~is_word, F.col("end"))).over(so_far) > F.col("start"), F.lit(False)).alias("inside"))
+    return (read.where("word IS NOT NULL").groupBy("row_id", F.col("word.start").alias("start"))
+            .agg(F.max(F.when(is_word, F.struct("value", "before", "inside"))).alias("own"),
+                 F.min(F.when(~is_word & (F.col("start") < F.col("word.end")), F.struct("rank", "kind"))).alias("first"))
+            .where("NOT own.inside").select("row_id", "start", "own.value", "own.before", F.col("first.kind").alias("seed")))
+
+
 def learned_spans(texts: DataFrame) -> DataFrame:
     """``row_id, more``: identifiers that only learned patterns find.
 
     ``texts`` has ``row_id``, ``base`` and ``words``, the identifier-like words.
     """
-    word = texts.select("row_id", "base", F.explode("words").alias("word"))
-    begins = F.filter("base", lambda s: (s["start"] >= F.col("word.start")) & (s["start"] < F.col("word.end")))
-    inside = F.exists("base", lambda s: (s["start"] < F.col("word.start")) & (s["end"] > F.col("word.start")))
-    value = F.regexp_replace("word.value", r"[^\p{L}\p{N}]+$", "")
-    seen = settle(word.where(~inside).select(
-        "row_id", "word.start", value.alias("value"), F.try_element_at(begins, F.lit(1))["kind"].alias("seed"),
-        F.lower("word.before").alias("pattern")).where("pattern != ''"), "identifiers")
+    value = F.regexp_replace("value", r"[^\p{L}\p{N}]+$", "")
+    seen = settle(identifiers(texts).select("row_id", "start", value.alias("value"), "seed", F.lower("before").alias("pattern"))
+                  .where("pattern != ''"), "identifiers")
     graph = seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
     known = graph.where("seed IS NOT NULL").groupBy("value").agg(F.max("seed").alias("kind"))
     while True:
