@@ -9,7 +9,7 @@ copies a text has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import load, one_of_each, row_key, settle
@@ -39,15 +39,19 @@ def text_digest(text_col: str = "text"):
 def merge_runs(runs: DataFrame, n_runs: int, fan_in: int = FAN_IN) -> DataFrame:
     """Merge ``run, digest, keep_id, group_size`` rows until one run is left.
 
-    Every round sends ``fan_in`` neighbouring runs to the same places, sorts
-    them together and keeps each digest's smallest id and summed size.
+    Every round brings ``fan_in`` neighbouring runs together in the order of
+    their digests and ids.  One pass over that order keeps the first row of
+    each digest, its smallest id, with the digest's summed size.  At most
+    ``fan_in`` rows of a digest meet.
     """
+    same = Window.partitionBy("run", "digest").orderBy(F.asc_nulls_last("keep_id"))
+    every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     while True:
         n_runs = -(-n_runs // fan_in)
-        met = runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-        runs = (met.repartition("run", "digest").sortWithinPartitions("run", "digest", "keep_id")
-                .groupBy("run", "digest")
-                .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+        runs = (runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
+                .select("run", "digest", "keep_id", F.sum("group_size").over(every).alias("group_size"),
+                        F.row_number().over(same).alias("place"))
+                .where("place = 1").drop("place"))
         if n_runs <= 1:
             return runs.drop("run")
 
