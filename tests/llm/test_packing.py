@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from wellspring.llm.packing import best_fit, default_tokenizer, pack_documents, pack_pieces, sequences_needed
+from wellspring.llm.packing import WordTokenizer, best_fit, default_tokenizer, pack_documents, pack_pieces, sequences_needed
 
 from .conftest import odd_rows, prose
 
@@ -82,3 +82,13 @@ def test_bound_never_exceeds_the_best_packing(seed):
     best = fewest(0, [])
     sequence, _ = best_fit(lengths, 20)
     assert sequences_needed(np.bincount(lengths, minlength=21), 20) <= best <= sequence.max() + 1
+
+
+def test_words_with_marks_are_encoded_as_in_whole_texts():
+    from tokenizers import Tokenizer
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        words = WordTokenizer(file.read(), remembered=5)
+    # Invented words: marks behind, before and inside, digits, accents in one and in two code points.
+    text = "Plain, plain. PLAIN!! it's o'&& été... e\u0301te, ÜBER;: <s> a<s> </s>. 12, x1. x.y. ... ' a' straße] \u4e2d\u6587, `b` c\" İ. ﬁ!"
+    expected = Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert words.encode(text) == np.array(expected, "<u4").tobytes()

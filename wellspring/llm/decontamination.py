@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import load, parts_for, text_bytes
-from wellspring.llm.words import hash_windows
+from wellspring.llm.words import hash_windows, small_batches
 
 WINDOW = 10
 SHINGLE = 5
@@ -134,7 +134,7 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
         def count(batches: Iterator[pa.RecordBatch], draft=draft) -> Iterator[pa.RecordBatch]:
             seen: dict[tuple[int, int], int] = defaultdict(int)
-            for batch in batches:
+            for batch in small_batches(batches):
                 for text in batch.column(0):
                     for _, width, key in draft.value.shingles_in(draft.value.ids(text.as_py())):
                         seen[width, key] += 1
@@ -164,7 +164,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
 
     def search(phrases):
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 texts = [t.as_py() for t in batch.column(1)]
                 found = [phrases.value.find(t) if phrases else (len(plain_words(t)), [], ()) for t in texts]
                 digests = [hashlib.blake2b((t or "").encode(), digest_size=16).digest() for t in texts]
@@ -203,7 +203,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     schema, at = docs.schema, docs.columns.index("text")
     for phrases in index_benchmark(docs, benchmark, window):
         def clean(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 yield batch.filter(pa.array([not phrases.value.find(t.as_py())[1] for t in batch.column(at)], pa.bool_()))
         docs = docs.mapInArrow(clean, schema)
     return docs

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.components import relabel
 from wellspring.llm.tables import load, one_of_each, settle
-from wellspring.llm.words import is_in, mix, shingles, split_words
+from wellspring.llm.words import is_in, mix, shingles, small_batches, split_words
 
 #: A pair of similarity 0.8 shares no band once in about 1.6 million cases.
 BANDS, BAND_ROWS = 36, 5
@@ -95,7 +95,7 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingles(split_words(t.as_py(), lower=True), width) for t in batch.column(2)]
             full = [s for s in sets if len(s)]
             samples = np.concatenate([np.empty((0, BANDS * BAND_ROWS), np.uint32), *map(min_hashes, _batches(full))])
@@ -128,7 +128,7 @@ def _likely_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``node, members``: the sorted shingle hashes of the nodes' texts."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingles(split_words(t.as_py(), lower=True), width).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "members"])
 
@@ -144,7 +144,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets share ``percent`` of their union."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             linked = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import load, parts_for, settle
+from wellspring.llm.words import small_batches
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_ROWS = 50_000
@@ -41,7 +42,10 @@ class WordTokenizer:
     #: lower case is one letter too: such words need no normalisation.
     PLAIN = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþß"
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    #: ASCII marks that never join the letters before them.
+    MARKS = b"!#$%&()*+,-./:;<=>?@[\\]^_{|}~"
+
+    def __init__(self, definition: str, remembered: int = 200_000):
         self.definition, self.remembered = definition, remembered
         self.young: dict[bytes, bytes] | None = None
 
@@ -71,17 +75,34 @@ class WordTokenizer:
                       and "Lowercase" in json.dumps(shape["normalizer"]))
         self.plain = {ord(c): "".join(letters[b] for b in c.lower().encode())
                       for c in self.PLAIN + self.PLAIN.upper().replace("SS", "")} if word_level else {}
+        self.packed = [n.to_bytes(4, "little") for n in range(self.full.get_vocab_size())]
+        self.tails: dict[bytes, bytes] = {}
+
+    def _encode_fully(self, word: bytes) -> bytes:
+        return b"".join([self.packed[n] for n in self.full.encode(word.decode(), add_special_tokens=False).ids])
 
     def _encode(self, word: bytes) -> bytes:
-        text = word.decode()
-        stem = text[:-1] if text[-1] in ".," else text
-        if self.plain and stem and all(map(self.plain.__contains__, map(ord, stem))):
-            ids = [t.id for t in self.model.tokenize(stem.translate(self.plain))]
-            if stem != text:
-                ids += [t.id for t in self.model.tokenize(text[-1])]
+        """Letters go straight to the vocabulary; marks after them are a piece of their own."""
+        stem = word.rstrip(self.MARKS)
+        if not self.plain or not stem:
+            return self._encode_fully(word)
+        if stem.isalpha():  # ASCII letters only
+            text = stem.lower().decode()
         else:
-            ids = self.full.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            text = stem.decode()
+            if not all(map(self.plain.__contains__, map(ord, text))):
+                return self._encode_fully(word)
+            text = text.translate(self.plain)
+        ids = b"".join([self.packed[t.id] for t in self.model.tokenize(text)])
+        if len(stem) == len(word):
+            return ids
+        tail = word[len(stem):]
+        marks = self.tails.get(tail)
+        if marks is None:
+            if len(self.tails) >= 10_000:
+                self.tails.clear()
+            marks = self.tails[tail] = self._encode_fully(tail)
+        return ids + marks
 
     def _remember(self, word: bytes) -> bytes:
         ids = self.old.get(word)
@@ -117,7 +138,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.encode
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + end

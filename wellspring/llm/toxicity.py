@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import load
+from wellspring.llm.words import small_batches
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (3, 4, 5, 6)
@@ -161,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, piec
                                                  ["piece", "toxic", "clean"])
                 found.clear()
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if doc_id in chosen:
                     words = set(WORD.findall((text.as_py() or "").lower()))
@@ -187,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, piec
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, seen = candidates.value, set()
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if shared.value.get(doc_id) == 1:
                     words = ["", *WORD.findall((text.as_py() or "").lower()), ""]
@@ -216,7 +217,7 @@ def _fit_law(texts: DataFrame, model: Model, marks) -> tuple[float, float, float
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if doc_id in marks.value:
                     _, rise, n = shared.value.read(text.as_py())
@@ -249,7 +250,7 @@ def find_toxic(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             scores, lengths, passages = [], [], []
             for text in batch.column(1):
                 segments, rise, n = model.read(text.as_py())
@@ -283,7 +284,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFra
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = (shared.value.read(t.as_py()) for t in batch.column(at))
             yield batch.filter(pa.array([shared.value.score(rise, n) < threshold for _, rise, n in found], pa.bool_()))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 #: Odd multipliers of the window hash.
@@ -10,6 +13,21 @@ BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes``, so that what a task makes of them stays small.
+
+    Python workers outlive their tasks, so memory that is free again at the
+    end goes back to the system.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+    batch = None
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """The runs of characters other than space and the controls 9 to 13, as UTF-8.
 
@@ -43,7 +61,8 @@ def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
         for f in factors:
             f[0] = 1
         found = tuple(np.cumprod(f, dtype=np.uint64) for f in factors)
-        _powers[base] = found
+        if size <= 1 << 16:  # longer texts are rare, and workers keep what is stored here
+            _powers[base] = found
     return found[0][:n], found[1][:n]
 
 
