@@ -77,6 +77,18 @@ def newest_entries(current: list[tuple[int, int, str | None]], batch: pd.DataFra
     return sorted(current, key=lambda e: (e[0], e[1]), reverse=True)[:k]
 
 
+def keep_newest(k: int):
+    """A task that leaves each user's newest ``k`` entries of every batch of rows.
+
+    No others can matter, so a user with a large share of all entries sends
+    few of them to the task that holds their state."""
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield (rows.drop_duplicates(["user_id", "id"]).sort_values(["ts", "id"], ascending=False)
+                   .groupby("user_id").head(k))
+    return task
+
+
 def _risk_update(streak: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -119,6 +131,7 @@ def stream_risk_monitor(spark: SparkSession, source_dir: str, staff: DataFrame,
     entries = (raw.join(emp, "user_id")
                .select("user_id", wall_micros("created_at").alias("ts"), "id",
                        canonical_mood("sentiment").alias("mood")))
+    entries = entries.mapInPandas(keep_newest(streak), entries.schema)
     changes = os.path.join(out_dir, "changes")
     flagged = entries.groupBy("user_id").applyInPandasWithState(
         _risk_update(streak), RISK_OUT_SCHEMA, RISK_STATE_SCHEMA, "update",
