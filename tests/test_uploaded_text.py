@@ -40,6 +40,9 @@ def test_repair_goes_on_until_nothing_changes(spark):
     rows = spark.createDataFrame([("aaaaaab",), ("b",), (None,)], "t string")
     got = [r["normalized_text"] for r in X.with_repair(rows, "t", {"ab": "b"}).collect()]
     assert got == ["b", "b", None]
+    # Each pass shortens this made-up text by one letter: more passes than one level of repetition has.
+    chain = spark.createDataFrame([("a" * 2500 + "b",)], "t string")
+    assert X.with_repair(chain, "t", {"ab": "b"}).select("normalized_text", "passes").first() == ("b", 2500)
 
 
 def test_symbols_with_marks_have_no_language_features(spark):

@@ -10,6 +10,7 @@ first, so that copies are dropped without exchanging the texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,17 @@ def repair_pass_pattern(rules: dict[str, str]) -> str:
     return "(?s)" + "|".join(quoted + [f"[^{first_class}]+", "."])
 
 
+def _until_done(state: Column, step: Callable[[Column, Column], Column], levels: int = 4) -> Column:
+    """Repeat ``step`` until ``state.done``, up to 1,000 times to the power of ``levels``.
+
+    Every level runs the one below it up to 1,000 times and passes a settled
+    state on, so no array is longer than that, however many steps it takes."""
+    def repeat(acc: Column, level: int) -> Column:
+        inner = step if level == 1 else lambda s, _i: F.when(s["done"], s).otherwise(repeat(s, level - 1))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(1000)), acc, inner)
+    return repeat(state, levels)
+
+
 def with_repair(df: DataFrame, text_col: str, rules: dict[str, str],
                 max_passes: int | None = None, out: str = "normalized_text",
                 passes_col: str = "passes") -> DataFrame:
@@ -75,8 +87,7 @@ def with_repair(df: DataFrame, text_col: str, rules: dict[str, str],
     pattern = repair_pass_pattern(rules)
     any_term = "|".join("\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E" for t in rules)
     repl = string_map(rules)
-    # Most texts settle within one pass per rule plus one; the rest go on for
-    # as many passes as every rule needs to apply at every character.
+    # Most texts settle within one pass per rule plus one; the rest go on until they do.
     bound = max_passes or (len(rules) + 1)
 
     def one_pass(s: Column) -> Column:
@@ -97,8 +108,7 @@ def with_repair(df: DataFrame, text_col: str, rules: dict[str, str],
     tmp = f"_{out}_repair"
     df = df.withColumn(tmp, F.when(text.rlike(any_term), folded).otherwise(untouched))
     if not max_passes:
-        rest = F.sequence(F.lit(1), F.length(text) * len(rules) + 1)
-        df = df.withColumn(tmp, F.when(F.col(f"{tmp}.done"), F.col(tmp)).otherwise(F.aggregate(rest, F.col(tmp), step)))
+        df = df.withColumn(tmp, F.when(F.col(f"{tmp}.done"), F.col(tmp)).otherwise(_until_done(F.col(tmp), step)))
     return (df.withColumn(out, F.col(f"{tmp}.t"))
             .withColumn(passes_col, F.when(text.isNotNull(), F.col(f"{tmp}.n")))
             .drop(tmp))
