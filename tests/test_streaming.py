@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wellspring.functions.text import crisis_first_phrase
 from wellspring.operators import moods as M
 from wellspring.sources.tables import read_table
 from wellspring.streaming import ingest, monitors
+from wellspring.streaming.common import unwritten, write_batch_once
 
 
 def stage(spark, base_dir, table, order_col, parts=4):
@@ -127,6 +129,23 @@ def test_journal_ingest_one_entry_per_usable_post(spark, small_dir):
     assert table.where(~F.col("sentiment").isin("Happy", "Normal", "Sad")).count() == 0
 
 
+def test_ids_of_earlier_batches_are_found_and_a_replay_is_not_its_own_copy(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "post_id long, text string")
+    added = lambda batch, *ids: sorted(r.post_id for r in unwritten(rows(*ids), "post_id", table, batch).collect())
+    assert added(0, 1, 2, 2) == [1, 2]
+    write_batch_once(rows(1, 2), table, 0)
+    rows(3).write.parquet(os.path.join(table, "batch_id=1", "version=broken"))  # an attempt that broke off
+    assert added(1, 2, 3, 4) == [3, 4]
+    assert added(2, 1, 9) == [9]
+
+
+def test_only_newest_entries_travel():
+    rows = pd.DataFrame({"user_id": [7] * 500 + [8], "ts": [*range(500), 3], "id": [*range(500), 900], "mood": "Sad"})
+    kept = pd.concat(monitors.keep_newest(3)(iter([rows, rows[:5]])))
+    assert sorted(kept[kept.user_id == 7].ts) == [2, 3, 4, 497, 498, 499] and (kept.user_id == 8).sum() == 1
+
+
 def test_late_entry_clears_the_flag(spark):
     import datetime as dt
     from wellspring.sources.tables import SCHEMAS
