@@ -7,7 +7,7 @@ import pytest
 
 from wellspring.llm import substrings
 from wellspring.llm.substrings import TEXT, anchor_words, anchors_of, factors, repeated_passages
-from wellspring.llm.words import hash_words
+from wellspring.llm.words import hash_windows, hash_words
 
 from .conftest import odd_rows, prose
 
@@ -49,7 +49,7 @@ def test_factors_hold_the_words_of_their_sources():
     texts = [t.encode().split() for t in (f"{prose(2, 90)} {passage} {prose(3, 50)}", f"{passage} {prose(4, 20)} {prose(2, 90)}", prose(5, 90))]
     first, places, sources, groups = {}, [], [], []
     for number, words in enumerate(texts):
-        for at in np.unique(anchors_of(hash_words(words), 35)).tolist():
+        for at in np.unique(anchors_of(hash_windows(hash_words(words), width), 35)).tolist():
             place = number * TEXT + at
             source = first.setdefault(tuple(words[at:at + width]), place)
             places.append(place)

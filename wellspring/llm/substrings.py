@@ -60,10 +60,9 @@ def anchor_words(phrase_words: int) -> int:
     return phrase_words // 2 + 1
 
 
-def anchors_of(hashes: np.ndarray, phrase_words: int) -> np.ndarray:
-    """Where the anchor of each phrase starts, given the text's word hashes."""
-    width = anchor_words(phrase_words)
-    inside = np.lib.stride_tricks.sliding_window_view(hash_windows(hashes, width), phrase_words - width + 1)
+def anchors_of(windows: np.ndarray, phrase_words: int) -> np.ndarray:
+    """Where the anchor of each phrase starts, ascending, given the hashes of the text's anchor-long windows."""
+    inside = np.lib.stride_tricks.sliding_window_view(windows, phrase_words - anchor_words(phrase_words) + 1)
     return inside.argmin(axis=1) + np.arange(len(inside))
 
 
@@ -137,24 +136,24 @@ def repeated_passages(docs: DataFrame, phrase_words: int = PHRASE_WORDS) -> Data
     blocks = parts_for(total, BLOCK_BYTES)
     texts = text_groups(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), total)
 
-    def keys_of(hashes: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
-        return np.stack([hash_windows(hashes, width, which)[at] for which in (0, 1)])
-
     def ordered(group: pa.Table) -> pa.Table:
         """Rows arrive in any order, but places must mean the same in every step."""
         return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
-    def read(group: pa.Table) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
-        """Word hashes of the texts that have phrases; the places and keys of all anchors."""
-        hashes, places, keys = {}, [np.empty(0, np.int64)], []
+    def read(group: pa.Table) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+        """Word hashes and each phrase's anchor, of texts that have phrases; the places and keys of all anchors."""
+        width = anchor_words(phrase_words)
+        parsed, places, keys = {}, [np.empty(0, np.int64)], []
         for number, text in enumerate(ordered(group)["text"]):
             own = hash_words(split_words(text.as_py()))
             if len(own) >= phrase_words:
-                at = np.unique(anchors_of(own, phrase_words))
-                hashes[number] = own
+                windows = hash_windows(own, width)
+                anchors = anchors_of(windows, phrase_words)
+                at = anchors[np.append(True, anchors[1:] != anchors[:-1])]
+                parsed[number] = own, anchors.astype(np.int32)
                 places.append(at + number * TEXT)
-                keys.append(keys_of(own, anchor_words(phrase_words), at))
-        return hashes, np.concatenate(places), _joined(keys, np.uint64, 2)
+                keys.append(np.stack((windows[at], hash_windows(own, width, 1)[at])))
+        return parsed, np.concatenate(places), _joined(keys, np.uint64, 2)
 
     def list_anchors(group: pa.Table) -> pa.Table:
         _, places, keys = read(group)
@@ -189,7 +188,7 @@ def repeated_passages(docs: DataFrame, phrase_words: int = PHRASE_WORDS) -> Data
     def parse(group: pa.Table, answers: pa.Table) -> pa.Table:
         """Long factors and their sources, and the phrases still to be looked up."""
         number = group["text_group"][0].as_py()
-        hashes, places, keys = read(group)
+        parsed, places, keys = read(group)
         order, starts = distinct(keys)
         listed = np.full((2, len(starts)), -1, np.int64)
         parts = dict(by_block(keys[0, order[starts]], blocks))
@@ -201,15 +200,16 @@ def repeated_passages(docs: DataFrame, phrase_words: int = PHRASE_WORDS) -> Data
 
         known = places[sources[0] >= 0]
         phrases = []
-        for text, own in hashes.items():
+        for text, (own, anchors) in parsed.items():
             mine = known[slice(*np.searchsorted(known, (text * TEXT, (text + 1) * TEXT)))] - text * TEXT
             if len(mine):
                 marks = np.zeros(len(own), bool)
                 marks[mine] = True
-                open_ = marks[anchors_of(own, phrase_words)]
+                left = marks[anchors]
                 for start, length in long[:2, slice(*np.searchsorted(long[0], (text * TEXT, (text + 1) * TEXT)))].T.tolist():
-                    open_[start - text * TEXT:start - text * TEXT + length - phrase_words + 1] = False
-                phrases.append(keys_of(own, phrase_words, np.flatnonzero(open_)))
+                    left[start - text * TEXT:start - text * TEXT + length - phrase_words + 1] = False
+                if left.any():
+                    phrases.append(np.stack([hash_windows(own, phrase_words, which)[left] for which in (0, 1)]))
         phrases = _joined(phrases, np.uint64, 2)
         order, starts = distinct(phrases)
         often, phrases = np.diff(np.append(starts, len(order))) > 1, phrases[:, order[starts]]
