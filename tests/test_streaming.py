@@ -207,3 +207,20 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
     want = streams.stream_daily_mood_counts(spark, small_dir).collect()
     got = streams.stream_daily_mood_counts(spark, str(tmp_path)).collect()
     assert want and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_a_batch_from_one_file_is_dealt_over_several_tasks(spark, small_dir, monkeypatch):
+    """One row group can hold a whole batch, which no single task should keep."""
+    parts = []
+
+    def counted(rows, *args):
+        parts.append(rows.groupBy(F.spark_partition_id()).count().count())
+        return unwritten(rows, *args)
+
+    monkeypatch.setattr(ingest, "unwritten", counted)
+    source = tempfile.mkdtemp(prefix="stage-")
+    posts = read_table(spark, small_dir, "journal_posts").where("text IS NOT NULL").limit(40)
+    posts.coalesce(1).write.parquet(os.path.join(source, "posts"))
+    ingest.stream_journal_ingest(spark, os.path.join(source, "posts"), read_table(spark, small_dir, "lexicon"),
+                                 read_table(spark, small_dir, "language_samples").limit(100), tempfile.mkdtemp(prefix="out-"))
+    assert parts[0] > 1
