@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from wellspring.operators import files as FL
 
 SCHEMA = ("file_id bigint, filename string, content binary, uploaded_by string, "
@@ -63,3 +65,12 @@ def test_extract_text(spark):
                    4: (None, None, "header_only"), 5: (None, None, "no_header"),
                    6: (None, None, "no_text"), 7: ("hi", None, None), 8: ("", None, None),
                    9: (None, None, "bad_extension"), 10: (None, None, "not_utf8")}
+
+
+def test_large_csv_files_are_parsed_one_by_one():
+    """Made-up files of 3 MB: the records of a whole batch would fill a worker's memory."""
+    batch = pd.DataFrame({"file_id": [1, 2, 3, 4], "column_hint": None,
+                          "content": [b"a\n1\n", b"a,b\n" + b"x,y\n" * 750_000, b"a\n" + b"z\n" * 1_500_000, b"a\n2\n"]})
+    parsed = list(FL._parse_csv_batches([batch]))
+    assert [list(p["file_id"]) for p in parsed] == [[1, 2], [3, 4]]
+    assert [len(r) for p in parsed for r in p["records"]] == [2, 750_001, 1_500_001, 2]

@@ -109,10 +109,15 @@ def profile_csv(uploads: DataFrame, preview: int = PREVIEW_ROWS) -> DataFrame:
     return files.mapInPandas(lambda it: _profile_csv_batches(it, preview), PROFILE_CSV_SCHEMA)
 
 
+# Records take many times the memory of the bytes they are parsed from.
+BYTES_PARSED_AT_ONCE = 4 * 1024 * 1024
+
+
 def _parse_csv_batches(batches):
     for pdf in batches:
-        yield pd.DataFrame({"file_id": pdf["file_id"], "column_hint": pdf["column_hint"],
-                            "records": [csv_records(bytes(c).decode("utf-8")) for c in pdf["content"]]})
+        for _, files in pdf.groupby(pdf["content"].map(len).cumsum() // BYTES_PARSED_AT_ONCE):
+            yield files[["file_id", "column_hint"]].assign(
+                records=[csv_records(bytes(c).decode("utf-8")) for c in files["content"]])
 
 
 def csv_column_text(files: DataFrame) -> DataFrame:
