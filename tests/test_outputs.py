@@ -63,6 +63,25 @@ def test_second_export_replaces_the_first(spark, odd_dir):
     assert moods.read_mood_history_export(spark, out).count() == 2
 
 
+def test_user_folders_hold_csv_files_and_nothing_else(spark, odd_dir):
+    base, out = tempfile.mkdtemp(prefix="export-"), tempfile.mkdtemp(prefix="export-")
+    # Made-up entries with text that CSV must quote; one has no user.
+    texts = ['a "b", c', "two\nlines", "", None, " \\N ", "é 😀"]
+    rows = spark.createDataFrame([(n, None if n == 5 else n // 2, t) for n, t in enumerate(texts)], "id long, user_id long, journal_text string")
+    (read_table(spark, odd_dir, "mood_entries").limit(0).unionByName(rows, allowMissingColumns=True)
+     .write.parquet(os.path.join(base, "mood_entries.parquet")))
+    exported = moods.export_mood_history(spark, base, out).collect()
+    assert sorted((str(r["user_id"]), str(r["journal_text"])) for r in exported) == sorted(
+        ("None" if n == 5 else str(n // 2), str(t)) for n, t in enumerate(texts))
+    version, = os.listdir(out)
+    for user in ("0", "1", "2", "__HIVE_DEFAULT_PARTITION__"):
+        names = os.listdir(os.path.join(out, version, f"user_id={user}"))
+        assert names and all(name.startswith("part-") and name.endswith(".csv") for name in names)
+        for name in names:
+            with open(os.path.join(out, version, f"user_id={user}", name), encoding="utf-8") as f:
+                assert f.readline().startswith("rn,mood_date,sentiment,")
+
+
 def test_rejected_files_are_written(spark, small_dir):
     out = tempfile.mkdtemp(prefix="files-")
     v = files.validate_files(spark, small_dir, out)
