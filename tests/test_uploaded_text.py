@@ -48,3 +48,15 @@ def test_repair_goes_on_until_nothing_changes(spark):
 def test_symbols_with_marks_have_no_language_features(spark):
     rows = spark.createDataFrame([("❤️",), ("☀️ 100",), ("é",)], "t string")
     assert [len(r[0]) for r in rows.select(L.features(rows["t"])).collect()] == [0, 0, 3]
+
+
+def test_words_of_the_language_model_carry_their_letters(spark):
+    # Made-up samples of two languages.
+    model = L.train_language_model(spark.createDataFrame([(1, "en", "abba cab"), (2, "fr", "bac bac")], "sample_id long, lang string, text string"))
+    weights = {r["feature"]: r["d_en"] for r in model.collect()}
+    words = {r["_word"]: r["d_en"] for r in L._word_weights(model.where("feature <> '\\0all'")).collect()}
+    assert set(words) == {"abba", "cab", "bac"}
+    assert all(abs(got - weights[f"w:{w}"] - sum(weights[f"c:{c}"] for c in w)) < 1e-9 for w, got in words.items())
+    texts = spark.createDataFrame([(1, "Abba"), (2, "bac!"), (3, "aabb"), (4, "17"), (5, None)], "id long, text string")
+    tagged = {r["id"]: r["language_code"] for r in L.with_language(texts, model, "id", "text").collect()}
+    assert tagged == {1: "en", 2: "fr", 3: "en", 4: "unknown", 5: "unknown"}
