@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from wellspring.functions.lexicon import Lexicon
+from wellspring.operators import analysis, language
 from wellspring.plans import checkins, moods, roster, text
+from wellspring.sources.tables import read_table
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
@@ -38,3 +41,13 @@ def test_group_limit_before_shuffle(spark, small_dir, job):
 def test_no_python_in_jvm_jobs(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     assert not any(node in p for node in PYTHON_NODES)
+
+
+@pytest.fixture(scope="module")
+def language_model(spark, small_dir):
+    return language.train_language_model(read_table(spark, small_dir, "language_samples"))
+
+
+def test_feedback_is_analysed_in_one_pass(spark, language_model):
+    texts = spark.createDataFrame([], "source string, source_id long, filename string, file_type string, used_column string, text string")
+    assert "Join" not in plan(analysis.feedback_records(texts, Lexicon(stopwords={"en": {"the"}}), language_model))
