@@ -48,6 +48,11 @@ def language_model(spark, small_dir):
     return language.train_language_model(read_table(spark, small_dir, "language_samples"))
 
 
+def test_posts_are_analysed_in_one_pass(spark, small_dir, language_model):
+    rows = analysis.journal_mood_rows(read_table(spark, small_dir, "journal_posts"), Lexicon(stopwords={"en": {"the"}}), language_model)
+    assert "Join" not in plan(rows) and plan(rows).count("FileScan") == 1
+
+
 def test_feedback_is_analysed_in_one_pass(spark, language_model):
     texts = spark.createDataFrame([], "source string, source_id long, filename string, file_type string, used_column string, text string")
     assert "Join" not in plan(analysis.feedback_records(texts, Lexicon(stopwords={"en": {"the"}}), language_model))
