@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from wellspring.functions.lexicon import Lexicon
-from wellspring.operators import analysis, language
+from wellspring.operators import analysis, language, themes
 from wellspring.plans import checkins, moods, roster, text
 from wellspring.sources.tables import read_table
 
@@ -56,3 +56,10 @@ def test_posts_are_analysed_in_one_pass(spark, small_dir, language_model):
 def test_feedback_is_analysed_in_one_pass(spark, language_model):
     texts = spark.createDataFrame([], "source string, source_id long, filename string, file_type string, used_column string, text string")
     assert "Join" not in plan(analysis.feedback_records(texts, Lexicon(stopwords={"en": {"the"}}), language_model))
+
+
+def test_common_words_are_looked_up_in_one_set(spark):
+    # Posts made up for the test.
+    posts = spark.createDataFrame([(n, n, "train bus delay" if n % 2 else "sleep bed night") for n in range(60)], "post_id long, user_id long, text string")
+    grouped, _ = themes.journal_themes(posts, themes=2)
+    assert "InMemoryRelation" in plan(grouped) and "array_intersect" not in plan(grouped)
